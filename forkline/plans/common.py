@@ -51,7 +51,7 @@ FROM (SELECT DISTINCT review_id, user_id, business_id, stars, date FROM reviews)
 WHERE business_id IN (SELECT business_id FROM ({RESTAURANTS_SQL}))
 """
 
-FACTOR_VECTORS_SQL = """
+USABLE_FACTOR_ROWS_SQL = """
 WITH raw AS (
   SELECT 'user' AS kind, user_id AS id, userCol AS idx, features FROM user_factors
   UNION ALL
@@ -61,12 +61,14 @@ WITH raw AS (
          lambda t: regexp_replace(t, '^\\s+|\\s+$', '', 'g')) AS toks
   FROM raw WHERE features IS NOT NULL
 ), ok AS (
-  SELECT kind, id, idx, list_transform(toks, lambda t: CAST(t AS DOUBLE)) AS nums FROM tok
+  SELECT kind, id, idx, list_transform(toks, lambda t: TRY_CAST(t AS DOUBLE)) AS nums FROM tok
   WHERE len(toks) = 10
     AND list_bool_and(list_transform(toks, lambda t: regexp_full_match(t, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')))
-), fin AS (
-  SELECT * FROM ok WHERE list_bool_and(list_transform(nums, lambda x: isfinite(x) AND abs(x) <= 3.4028234663852886e38))
 )
+SELECT * FROM ok WHERE list_bool_and(list_transform(nums, lambda x: isfinite(x) AND abs(x) <= 3.4028234663852886e38))
+"""
+
+FACTOR_VECTORS_SQL = f"""
 SELECT kind, id, min(idx) AS idx, arg_min(list_transform(nums, lambda x: CAST(x AS FLOAT)), idx) AS vector
-FROM fin GROUP BY kind, id
+FROM ({USABLE_FACTOR_ROWS_SQL}) GROUP BY kind, id
 """
