@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -58,8 +59,12 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return [_norm(x) for x in v]
-    if hasattr(v, "isoformat"):
-        return v.isoformat() if not hasattr(v, "to_pydatetime") else v.to_pydatetime().isoformat()
+    if hasattr(v, "to_pydatetime"):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        return v.date().isoformat() if v.time() == datetime.time(0) else v.isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
     return v
 
 

@@ -45,3 +45,24 @@ CASES = [
 def test_job_matches_sql(spark, sf_dir, name, job, sql, key):
     expected = duck(sf_dir).execute(sql).df()
     assert_same_rows(job(spark, sf_dir), expected, key)
+
+
+from forkline.plans import monitoring as M
+
+STREAM_CASES = [
+    ("mean_latency", M.mean_latency_job, M.MEAN_LATENCY_SQL, ["window_start"]),
+    ("latency_quantiles", M.latency_quantiles_job, M.LATENCY_QUANTILES_SQL, ["window_start"]),
+    ("request_rate", M.request_rate_job, M.REQUEST_RATE_SQL, ["window_start", "status_class"]),
+    ("error_rate", M.error_rate_job, M.ERROR_RATE_SQL, ["window_start"]),
+    ("service_metrics_stream", M.service_metrics_stream_job, M.SERVICE_METRICS_STREAM_SQL,
+     ["window_start", "metric"]),
+    ("latency_summary", M.latency_summary_job, M.LATENCY_SUMMARY_SQL, ["handler", "deployment"]),
+    ("engagement_retention", M.engagement_retention_job, M.ENGAGEMENT_RETENTION_SQL, ["day"]),
+    ("ab_compare", M.ab_compare_job, M.AB_COMPARE_SQL, ["deployment"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,key", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_monitoring_matches_sql(spark, sf_dir, name, job, sql, key):
+    expected = duck(sf_dir).execute(sql).df()
+    assert_same_rows(job(spark, sf_dir), expected, key)
