@@ -66,3 +66,23 @@ STREAM_CASES = [
 def test_monitoring_matches_sql(spark, sf_dir, name, job, sql, key):
     expected = duck(sf_dir).execute(sql).df()
     assert_same_rows(job(spark, sf_dir), expected, key)
+
+
+from forkline.plans import models_eval as V
+
+EVAL_CASES = [
+    ("regression_metrics", V.regression_metrics_job, V.REGRESSION_METRICS_SQL, ["model_version"]),
+    ("rounded_accuracy", V.rounded_accuracy_job, V.ROUNDED_ACCURACY_SQL, ["model_version"]),
+    ("compare_model_variants", V.compare_model_variants_job, V.COMPARE_MODEL_VARIANTS_SQL, ["model_version"]),
+    ("model_error_by_city", V.model_error_by_city_job, V.MODEL_ERROR_BY_CITY_SQL, ["model_version", "city"]),
+    ("prediction_histogram", V.prediction_histogram_job, V.PREDICTION_HISTOGRAM_SQL, ["model_version", "bin"]),
+    ("prediction_box_summary", V.prediction_box_summary_job, V.PREDICTION_BOX_SUMMARY_SQL, ["model_version"]),
+    ("prediction_drift", V.prediction_drift_job, V.PREDICTION_DRIFT_SQL, ["model_version", "week"]),
+    ("quality_gate", V.quality_gate_job, V.QUALITY_GATE_SQL, ["model_version", "week"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,key", EVAL_CASES, ids=[c[0] for c in EVAL_CASES])
+def test_evaluation_matches_sql(spark, sf_dir, name, job, sql, key):
+    expected = duck(sf_dir).execute(sql).df()
+    assert_same_rows(job(spark, sf_dir), expected, key)
