@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.operators.prepare import filter_restaurants, restaurant_reviews
-from forkline.sources.factors import load_factor_vectors
+from forkline.sources.factors import usable_factors
 from forkline.sources.tables import read_table
 
 
@@ -28,13 +28,11 @@ def rated_restaurant_reviews(spark: SparkSession, data_dir: str, rated_only: boo
     return rows.filter(F.col("rating").isNotNull()) if rated_only else rows
 
 
-def factor_vectors(spark: SparkSession, data_dir: str, check: bool = False) -> tuple[DataFrame, DataFrame]:
+def factor_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Usable user and item vectors as ``(users, items)``: ``id, vector`` each."""
-    vecs = load_factor_vectors(table(spark, data_dir, "user_factors"),
-                               table(spark, data_dir, "item_factors"), check=check)
-    users = vecs.filter(F.col("kind") == "user").select("id", "vector")
-    items = vecs.filter(F.col("kind") == "item").select("id", "vector")
-    return users, items
+    users = usable_factors(table(spark, data_dir, "user_factors"), "user_id", "userCol")
+    items = usable_factors(table(spark, data_dir, "item_factors"), "business_id", "itemCol")
+    return users.select("id", "vector"), items.select("id", "vector")
 
 
 # DuckDB: restaurants, unique restaurant reviews in the rating layout, and

@@ -86,3 +86,21 @@ EVAL_CASES = [
 def test_evaluation_matches_sql(spark, sf_dir, name, job, sql, key):
     expected = duck(sf_dir).execute(sql).df()
     assert_same_rows(job(spark, sf_dir), expected, key)
+
+
+from forkline.plans import retrieval as R
+
+RETRIEVAL_CASES = [
+    ("recommend_all_users", R.recommend_all_users_job, R.RECOMMEND_ALL_USERS_SQL, ["user_id", "rank"]),
+    ("serve_recommendations", R.serve_recommendations_job, R.SERVE_RECOMMENDATIONS_SQL, ["request_id", "rank"]),
+    ("request_status_breakdown", R.request_status_breakdown_job, R.REQUEST_STATUS_BREAKDOWN_SQL, ["day", "status"]),
+    ("city_candidates", R.city_candidates_job, R.CITY_CANDIDATES_SQL, ["user_id", "rank"]),
+    ("ranking_metrics", R.ranking_metrics_job, R.RANKING_METRICS_SQL, ["n_users"]),
+    ("predict_factor_ratings", R.predict_factor_ratings_job, R.PREDICT_FACTOR_RATINGS_SQL, ["review_id"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,key", RETRIEVAL_CASES, ids=[c[0] for c in RETRIEVAL_CASES])
+def test_retrieval_matches_sql(spark, sf_dir, name, job, sql, key):
+    expected = duck(sf_dir).execute(sql).df()
+    assert_same_rows(job(spark, sf_dir), expected, key)
