@@ -96,6 +96,7 @@ RETRIEVAL_CASES = [
     ("request_status_breakdown", R.request_status_breakdown_job, R.REQUEST_STATUS_BREAKDOWN_SQL, ["day", "status"]),
     ("city_candidates", R.city_candidates_job, R.CITY_CANDIDATES_SQL, ["user_id", "rank"]),
     ("ranking_metrics", R.ranking_metrics_job, R.RANKING_METRICS_SQL, ["n_users"]),
+    ("stream_recommendations", R.stream_recommendations_job, R.STREAM_RECOMMENDATIONS_SQL, ["request_id", "rank"]),
     ("predict_factor_ratings", R.predict_factor_ratings_job, R.PREDICT_FACTOR_RATINGS_SQL, ["review_id"]),
 ]
 
@@ -104,3 +105,18 @@ RETRIEVAL_CASES = [
 def test_retrieval_matches_sql(spark, sf_dir, name, job, sql, key):
     expected = duck(sf_dir).execute(sql).df()
     assert_same_rows(job(spark, sf_dir), expected, key)
+
+
+from forkline.plans import feed as FD
+
+FEED_CASES = [
+    ("feed_validation_report", FD.feed_validation_report_job, FD.FEED_VALIDATION_REPORT_SQL, ["feed_file", "status"]),
+    ("ingest_review_feed", FD.ingest_review_feed_job, FD.INGEST_REVIEW_FEED_SQL, ["feed_file", "line_no"]),
+    ("upsert_reviews_from_feed", FD.upsert_reviews_from_feed_job, FD.UPSERT_REVIEWS_FROM_FEED_SQL, ["review_id"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,key", FEED_CASES, ids=[c[0] for c in FEED_CASES])
+def test_feed_matches_sql(spark, sf_dir, name, job, sql, key):
+    expected = duck(sf_dir).execute(sql).df()
+    assert_same_rows(job(spark, sf_dir), expected, key)
