@@ -41,17 +41,17 @@ def global_rank(df: DataFrame, order: list[str | Column], rank_col: str = "rank"
     # recomputation after a lost executor) then see the same partitions.
     placed = cut_lineage(df.repartitionByRange(n, *cols)
                          .sortWithinPartitions(*cols)
-                         .withColumn("_pid", F.spark_partition_id())
-                         .withColumn("_pos", F.monotonically_increasing_id()
+                         .withColumn("_gr_pid", F.spark_partition_id())
+                         .withColumn("_gr_pos", F.monotonically_increasing_id()
                                      .bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
     # Rows per range partition, turned into each partition's first global
     # position. The table has one row per partition, a bound that does not
     # grow with the data, so it is broadcast.
-    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
-    ranked = placed.join(F.broadcast(offsets), "_pid")
-    return ranked.withColumn(rank_col, F.col("_off") + F.col("_pos") + 1).drop("_pid", "_pos", "_off")
+    counts = placed.groupBy("_gr_pid").agg(F.count(F.lit(1)).alias("_gr_c"))
+    before = Window.orderBy("_gr_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_gr_pid", F.coalesce(F.sum("_gr_c").over(before), F.lit(0)).alias("_gr_off"))
+    ranked = placed.join(F.broadcast(offsets), "_gr_pid")
+    return ranked.withColumn(rank_col, F.col("_gr_off") + F.col("_gr_pos") + 1).drop("_gr_pid", "_gr_pos", "_gr_off")
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[str | Column],

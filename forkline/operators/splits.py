@@ -107,14 +107,14 @@ def split_exact(df: DataFrame, holdout: float = 0.3, test_share: float = 0.5, se
     ranked with the range-partitioned global rank.
     """
     draw = df.withColumn("_u", seeded_unit(F.col(key), seed))
-    ranked = global_rank(draw, ["_u", key], "_pos")
+    ranked = global_rank(draw, ["_u", key], "_order")
     total = df.count()
     h = math.ceil(total * holdout)
     n_test = math.ceil(h * test_share)
-    label = (F.when(F.col("_pos") <= n_test, F.lit(TEST))
-             .when(F.col("_pos") <= h, F.lit(VALIDATION))
+    label = (F.when(F.col("_order") <= n_test, F.lit(TEST))
+             .when(F.col("_order") <= h, F.lit(VALIDATION))
              .otherwise(F.lit(TRAIN)))
-    return ranked.withColumn("split", label).drop("_pos", "_u")
+    return ranked.withColumn("split", label).drop("_order", "_u")
 
 
 def split_report(kept: DataFrame, dropped: DataFrame | None = None,
