@@ -16,10 +16,6 @@ RESTAURANT_PATTERN = "(?i)(food|restaurant)"
 # Timestamp layout of review dates.
 DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# A finite decimal number as exported factor files write it: optional sign,
-# digits with an optional point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-
 # Unicode white space stripped around tokens (trim() alone leaves tabs).
 _EDGE_SPACE = r"^[\s ]+|[\s ]+$"
 
@@ -56,8 +52,19 @@ def round_half_even(col: Column) -> Column:
     return F.bround(col, 0)
 
 
-def dot(a: Column, b: Column) -> Column:
-    """Dot product of two equal-length numeric arrays, in double."""
+def dot(a: Column, b: Column, dim: int | None = None) -> Column:
+    """Dot product of two numeric arrays, in double.
+
+    With a known ``dim`` the sum is unrolled into plain arithmetic, which
+    whole-stage code generation compiles; otherwise it is a higher-order
+    ``aggregate`` over ``zip_with`` (null when the lengths differ).
+    """
+    if dim is not None:
+        terms = [a[i].cast("double") * b[i].cast("double") for i in range(dim)]
+        total = terms[0]
+        for t in terms[1:]:
+            total = total + t
+        return F.when((F.size(a) == dim) & (F.size(b) == dim), total)
     return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
                        F.lit(0.0), lambda acc, v: acc + v)
 
@@ -68,14 +75,16 @@ def parse_decimal_vector(text: Column, dim: int) -> Column:
     A vector is usable when it has exactly ``dim`` tokens and each, stripped
     of white space, is a finite decimal number. Anything else (blank text,
     ``nan``, ``x``, an empty token, an overflowing value, a wrong length)
-    gives null.
+    gives null. One anchored pattern checks the whole text, so the test
+    compiles to plain code instead of a per-token loop.
     """
-    tokens = F.transform(F.split(text, ","), strip_ws)
-    numbers = F.transform(tokens, lambda t: F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")))
-    ok = ((F.size(tokens) == dim)
-          & F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x)
-                     & (F.abs(x) <= F.lit(3.4028234663852886e38))))
-    return F.when(text.isNotNull() & ok, F.transform(numbers, lambda x: x.cast("float")))
+    ws = r"[\s\u00A0]*"
+    token = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+    pattern = f"^{ws}{token}{ws}(,{ws}{token}{ws}){{{dim - 1}}}$"
+    vec = F.split(F.regexp_replace(text, r"[\s\u00A0]+", ""), ",").try_cast("array<float>")
+    inf = F.lit(float("inf")).cast("float")
+    ok = text.rlike(pattern) & ~F.array_contains(vec, inf) & ~F.array_contains(vec, -inf)
+    return F.when(F.coalesce(ok, F.lit(False)), vec)
 
 
 def status_class(status: Column) -> Column:

@@ -11,10 +11,18 @@ from forkline.functions.columns import strip_ws
 # vocabulary: nearly every kept business carries one, so it says nothing.
 EXCLUDED_LABEL = "Restaurant"
 
+# Vocabularies up to this size are encoded with one compiled expression per
+# label; larger ones with a single higher-order function.
+UNROLL_LABELS = 512
+
 
 def tokenize_categories(df: DataFrame, col: str = "categories", out: str = "tokens") -> DataFrame:
-    """Split on commas and strip each token; empty and repeated tokens stay; null gives []."""
-    tokens = F.transform(F.split(F.col(col), ","), strip_ws)
+    """Split on commas and strip each token; empty and repeated tokens stay; null gives [].
+
+    Stripping the ends of the text and splitting on commas with their
+    surrounding white space gives the same tokens as stripping each token.
+    """
+    tokens = F.split(strip_ws(F.col(col)), r"[\s\u00A0]*,[\s\u00A0]*")
     return df.withColumn(out, F.coalesce(tokens, F.array().cast("array<string>")))
 
 
@@ -58,9 +66,14 @@ def multi_hot(df: DataFrame, labels: list[str], col: str = "categories", out: st
     unknown tokens are ignored and null categories give zeros.
     """
     tokens = tokenize_categories(df, col, "_tokens")
-    lab = F.array(*[F.lit(x) for x in labels]).cast("array<string>")
-    vec = F.transform(lab, lambda x: F.when(F.array_contains(F.col("_tokens"), x), F.lit(1.0))
-                      .otherwise(F.lit(0.0)))
+    if len(labels) <= UNROLL_LABELS:
+        # One compiled membership test per label.
+        vec = F.array(*[F.when(F.array_contains(F.col("_tokens"), F.lit(x)), F.lit(1.0)).otherwise(F.lit(0.0))
+                        for x in labels]).cast("array<double>")
+    else:
+        lab = F.array(*[F.lit(x) for x in labels]).cast("array<string>")
+        vec = F.transform(lab, lambda x: F.when(F.array_contains(F.col("_tokens"), x), F.lit(1.0))
+                          .otherwise(F.lit(0.0)))
     return tokens.withColumn(out, vec).drop("_tokens")
 
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkline.session import cut_lineage
+from forkline.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,19 +34,22 @@ def k_core(df: DataFrame, min_user: int = 3, min_item: int = 3, max_rounds: int
     rounds run; rows left after each round are appended to ``report``.
 
     The rounds run on the narrow edge list ``(user, item, cnt)``, one row per
-    pair, and every round is checkpointed so plans stay flat and a lost
-    executor only repeats one round. Survival is a property of the pair, so
+    pair, and every round is written to the shared work folder, its row
+    count observed during the write, so plans stay flat and a lost executor
+    only repeats one round. Survival is a property of the pair, so
     the full rows are recovered with one semi-join at the end.
     """
-    edges = cut_lineage(df.groupBy(user, item).agg(F.count(F.lit(1)).alias("cnt")))
-    rows = edges.agg(F.sum("cnt")).first()[0] or 0
+    rows_left = F.coalesce(F.sum("cnt"), F.lit(0)).alias("rows")
+    edges, stats = materialize(df.groupBy(user, item).agg(F.count(F.lit(1)).alias("cnt")), rows_left,
+                               name="k_core")
+    rows = stats["rows"]
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
         kept = min_interactions(edges, user, min_user)
         kept = min_interactions(kept, item, min_item)
-        kept = cut_lineage(kept)
-        left = kept.agg(F.sum("cnt")).first()[0] or 0
+        kept, stats = materialize(kept, rows_left, name="k_core")
+        left = stats["rows"]
         log.info("k-core round %d: %d rows left", rounds, left)
         if report is not None:
             report.append(int(left))

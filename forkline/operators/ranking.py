@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 from forkline.session import cut_lineage
 
+# Groups larger than this are ranked across many tasks instead of by a
+# window that would sort the whole group in one task.
+HOT_GROUP_ROWS = 1_000_000
+
 # monotonically_increasing_id() puts the partition index above bit 33 and
 # the row position inside the partition below it.
 _POSITION_BITS = 33
@@ -54,24 +58,47 @@ def global_rank(df: DataFrame, order: list[str | Column], rank_col: str = "rank"
     return ranked.withColumn(rank_col, F.col("_gr_off") + F.col("_gr_pos") + 1).drop("_gr_pid", "_gr_pos", "_gr_off")
 
 
+def _rank_by_range(df: DataFrame, keys: list[str], order: list[str | Column], rank_col: str,
+                   count_col: str, num_partitions: int | None) -> DataFrame:
+    ranked = global_rank(df, [*keys, *order], "_g", num_partitions)
+    first = ranked.groupBy(*keys).agg(F.min("_g").alias("_first"), F.count(F.lit(1)).alias(count_col))
+    out = ranked.join(first, keys).withColumn(rank_col, F.col("_g") - F.col("_first") + 1)
+    return out.drop("_g", "_first")
+
+
 def rank_within(df: DataFrame, keys: list[str], order: list[str | Column],
                 rank_col: str = "rn", count_col: str | None = "n",
-                num_partitions: int | None = None) -> DataFrame:
+                max_group_rows: int = HOT_GROUP_ROWS, num_partitions: int | None = None) -> DataFrame:
     """Add ``rank_col`` (1-based rank inside each ``keys`` group by ``order``).
 
     With ``count_col`` the group's row count is added too. ``keys + order``
-    must be unique. The group's first global position and size come from a
-    grouped aggregate, which combines map-side, so no task ever holds a
-    whole group.
+    must be unique. Group sizes come first from a grouped count (combined
+    map-side). Groups of at most ``max_group_rows`` rows are ranked by an
+    ordinary window, which sorts each group inside one task; larger groups,
+    if any, are ranked by the range-partitioned global rank, which spreads
+    them over many tasks.
     """
-    ranked = global_rank(df, [*keys, *order], "_g", num_partitions)
-    first = ranked.groupBy(*keys).agg(F.min("_g").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    out = ranked.join(first, keys).withColumn(rank_col, F.col("_g") - F.col("_first") + 1)
-    if count_col:
-        out = out.withColumnRenamed("_cnt", count_col)
+    n_col = count_col or "_n"
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    hot = sizes.filter(F.col("_size") > max_group_rows).select(*keys)
+    w = Window.partitionBy(*keys).orderBy(*_order_columns(order))
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        return (rows.withColumn(rank_col, F.row_number().over(w))
+                .withColumn(n_col, F.count(F.lit(1)).over(Window.partitionBy(*keys))))
+
+    if hot.isEmpty():
+        out = by_window(df)
     else:
-        out = out.drop("_cnt")
-    return out.drop("_g", "_first")
+        # Every hot key holds more than ``max_group_rows`` rows, so there are
+        # at most rows / max_group_rows of them: a proven bound for broadcast.
+        hot = F.broadcast(cut_lineage(hot))
+        cold_rows = df.join(hot, keys, "left_anti")
+        hot_rows = df.join(hot, keys, "left_semi")
+        out = by_window(cold_rows).unionByName(
+            _rank_by_range(hot_rows, keys, order, rank_col, n_col, num_partitions))
+    out = out.withColumn(n_col, F.col(n_col).cast("long"))
+    return out if count_col else out.drop(n_col)
 
 
 def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int | Column,

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -63,6 +63,25 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "work", *parts, uuid.uuid4().hex)
 
 
+def materialize(df: DataFrame, *metrics: Column, name: str = "table") -> tuple[DataFrame, dict]:
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
+
+    Iterative jobs call this once per round: the plan restarts from the
+    written table, and a lost executor recomputes from there, not from the
+    start. ``metrics`` (aggregate expressions) are observed while the table
+    is written, so counting the rows costs no extra pass.
+    """
+    path = work_path(df.sparkSession, name)
+    if metrics:
+        obs = Observation(f"materialize_{uuid.uuid4().hex}")
+        df.observe(obs, *metrics).write.mode("overwrite").parquet(path)
+        values = dict(obs.get)
+    else:
+        df.write.mode("overwrite").parquet(path)
+        values = {}
+    return df.sparkSession.read.parquet(path), values
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder.
 
