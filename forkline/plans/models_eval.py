@@ -79,8 +79,9 @@ def quality_gate_job(spark: SparkSession, data_dir: str, rmse_limit: float = 0.7
 
 PAIRS_SQL = """
 WITH s AS (SELECT DISTINCT * FROM scored_reviews),
-l AS (SELECT review_id, model_version, arg_max(prediction, (scored_at, prediction)) AS prediction,
-             max(scored_at) AS scored_at FROM s GROUP BY 1, 2),
+l AS (SELECT review_id, model_version, prediction, scored_at FROM s
+      QUALIFY row_number() OVER (PARTITION BY review_id, model_version
+                                 ORDER BY scored_at DESC, prediction DESC NULLS LAST) = 1),
 r AS (SELECT DISTINCT review_id, stars, business_id FROM reviews)
 SELECT l.review_id, l.model_version, l.scored_at, l.prediction, r.stars AS label, r.business_id
 FROM l JOIN r USING (review_id)
@@ -153,7 +154,7 @@ FROM v
 PREDICTION_DRIFT_SQL = f"""
 WITH w AS ({_WEEKS_SQL}),
 c AS (SELECT model_version, week, bin, count(*) AS c FROM w GROUP BY 1, 2, 3),
-t AS (SELECT model_version, week, sum(c) AS n FROM c GROUP BY 1, 2),
+t AS (SELECT model_version, week, CAST(sum(c) AS BIGINT) AS n FROM c GROUP BY 1, 2),
 g AS (SELECT model_version, week, n, unnest(range(1, 11)) AS bin FROM t),
 s AS (SELECT g.*, greatest(coalesce(c.c, 0) / n, 0.0001) AS p FROM g LEFT JOIN c USING (model_version, week, bin)),
 b AS (SELECT model_version, bin, p AS b FROM s WHERE week = 0)

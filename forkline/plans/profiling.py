@@ -275,7 +275,7 @@ FACTOR_SUMMARY_SQL = f"""
 WITH raw AS (SELECT 'user' AS kind FROM user_factors UNION ALL SELECT 'item' FROM item_factors),
 u AS (SELECT kind, id, count(*) AS usable FROM ({USABLE_FACTOR_ROWS_SQL}) GROUP BY kind, id),
 t AS (SELECT kind, count(*) AS n_rows FROM raw GROUP BY kind),
-s AS (SELECT kind, sum(usable) AS n_usable, count(*) AS n_ids, count(*) FILTER (WHERE usable > 1) AS n_repeated_ids
+s AS (SELECT kind, CAST(sum(usable) AS BIGINT) AS n_usable, count(*) AS n_ids, count(*) FILTER (WHERE usable > 1) AS n_repeated_ids
       FROM u GROUP BY kind)
 SELECT k.kind, coalesce(t.n_rows, 0) AS n_rows, coalesce(s.n_usable, 0) AS n_usable, coalesce(s.n_ids, 0) AS n_ids,
        coalesce(s.n_repeated_ids, 0) AS n_repeated_ids, coalesce(t.n_rows, 0) - coalesce(s.n_usable, 0) AS n_bad
