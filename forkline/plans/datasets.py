@@ -23,7 +23,7 @@ from forkline.operators.splits import (PRODUCTION, TEST, TRAIN, VALIDATION, spli
                                        split_chronological, split_exact, split_random_per_user,
                                        split_report, split_temporal, warm_start)
 from forkline.functions.columns import parse_review_date
-from forkline.plans.common import (RESTAURANT_REVIEWS_SQL, RESTAURANTS_SQL, factor_vectors,
+from forkline.plans.common import (FACTOR_VECTORS_SQL, RESTAURANT_REVIEWS_SQL, RESTAURANTS_SQL, factor_vectors,
                                    rated_restaurant_reviews, restaurants, table)
 from forkline.session import cut_lineage, work_path
 from forkline.sources.writers import write_parquet, write_splits_csv, write_vocabulary
@@ -391,3 +391,14 @@ def build_enriched_dataset(spark: SparkSession, data_dir: str, out_dir: str | No
 def build_enriched_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched, time-split review table, written as Parquet by split."""
     return build_enriched_dataset(spark, data_dir, work_path(spark, "enriched"))
+
+
+BUILD_ENRICHED_DATASET_SQL = f"""
+WITH t AS ({TEMPORAL_SPLIT_SQL}),
+v AS (SELECT kind, id, vector FROM ({FACTOR_VECTORS_SQL}))
+SELECT t.review_id, t.user_id, t.business_id, t.rating, t.date, b.city,
+       u.vector AS user_vector, i.vector AS item_vector, t.split
+FROM t LEFT JOIN ({RESTAURANTS_SQL}) b USING (business_id)
+LEFT JOIN (SELECT id, vector FROM v WHERE kind = 'user') u ON u.id = t.user_id
+LEFT JOIN (SELECT id, vector FROM v WHERE kind = 'item') i ON i.id = t.business_id
+"""

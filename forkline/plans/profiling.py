@@ -212,6 +212,24 @@ def review_correlation_matrix_job(spark: SparkSession, data_dir: str) -> DataFra
     return correlation_matrix(reviews, [*REVIEW_NUMERIC, "text_length"])
 
 
+_CORR_INPUT_SQL = ("SELECT CAST(stars AS DOUBLE) AS stars, CAST(useful AS DOUBLE) AS useful, "
+                   "CAST(funny AS DOUBLE) AS funny, CAST(cool AS DOUBLE) AS cool, "
+                   "CAST(length(text) AS DOUBLE) AS text_length FROM reviews")
+
+
+def _corr_pair_sql(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    r = (f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 AND stddev_samp({a}) FILTER (WHERE {both}) > 0 "
+         f"AND stddev_samp({b}) FILTER (WHERE {both}) > 0 THEN "
+         + ("1.0" if a == b else f"greatest(-1.0, least(1.0, corr({a}, {b}) FILTER (WHERE {both})))")
+         + " END")
+    return f"SELECT '{a}' AS a, '{b}' AS b, {r} AS r FROM ({_CORR_INPUT_SQL})"
+
+
+REVIEW_CORRELATION_MATRIX_SQL = " UNION ALL ".join(
+    _corr_pair_sql(a, b) for a in [*REVIEW_NUMERIC, "text_length"] for b in [*REVIEW_NUMERIC, "text_length"])
+
+
 def reviews_per_user_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users wrote each number of rated restaurant reviews."""
     per_user = rated_restaurant_reviews(spark, data_dir).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))

@@ -23,6 +23,8 @@ CASES = [
     ("build_interaction_dataset", D.build_interaction_dataset_job, D.BUILD_INTERACTION_DATASET_SQL,
      ["review_id"]),
     ("build_id_mappings", D.build_id_mappings_job, D.BUILD_ID_MAPPINGS_SQL, ["kind", "id"]),
+    ("build_enriched_dataset", D.build_enriched_dataset_job, D.BUILD_ENRICHED_DATASET_SQL, ["review_id"]),
+    ("review_correlation_matrix", P.review_correlation_matrix_job, P.REVIEW_CORRELATION_MATRIX_SQL, ["a", "b"]),
     ("table_overview", P.table_overview_job, P.TABLE_OVERVIEW_SQL, ["column"]),
     ("preview_reviews", P.preview_reviews_job, P.PREVIEW_REVIEWS_SQL, ["review_id"]),
     ("missing_values", P.missing_values_job, P.MISSING_VALUES_SQL, ["column"]),
