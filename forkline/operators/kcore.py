@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forkline.session import materialize
@@ -12,19 +13,24 @@ from forkline.session import materialize
 log = logging.getLogger(__name__)
 
 
-def min_interactions(edges: DataFrame, key: str, k: int, weight: str = "cnt") -> DataFrame:
+def min_interactions(edges: DataFrame, key: str, k: int, weight: str = "cnt",
+                     observation: Observation | None = None) -> DataFrame:
     """Keep edges whose ``key`` has at least ``k`` rows (weights summed).
 
     Degrees come from a grouped sum with a map-side combine; the filter is a
-    semi-join on the degree table, which AQE splits when one key is hot.
+    semi-join on the degree table, which AQE broadcasts when small and
+    splits when one key is hot. With ``observation`` the rows entering the
+    filter (the sum of all degrees) are observed on the degree table.
     """
-    deg = edges.groupBy(key).agg(F.sum(weight).alias("_deg")).filter(F.col("_deg") >= k)
-    return edges.join(deg.select(key), key, "left_semi")
+    deg = edges.groupBy(key).agg(F.sum(weight).alias("_deg"))
+    if observation is not None:
+        deg = deg.observe(observation, F.coalesce(F.sum("_deg"), F.lit(0)).alias("rows"))
+    return edges.join(deg.filter(F.col("_deg") >= k).select(key), key, "left_semi")
 
 
 def k_core(df: DataFrame, min_user: int = 3, min_item: int = 3, max_rounds: int = 10,
            user: str = "user_id", item: str = "business_id",
-           report: list[int] | None = None) -> tuple[DataFrame, int]:
+           report: list[int] | None = None, materialize_rows: bool = True) -> tuple[DataFrame, int]:
     """Rows of ``df`` whose user and item survive the k-core rounds.
 
     Each round keeps users with at least ``min_user`` rows, then, on that
@@ -36,8 +42,11 @@ def k_core(df: DataFrame, min_user: int = 3, min_item: int = 3, max_rounds: int
     The rounds run on the narrow edge list ``(user, item, cnt)``, one row per
     pair, and every round is written to the shared work folder, its row
     count observed during the write, so plans stay flat and a lost executor
-    only repeats one round. Survival is a property of the pair, so
-    the full rows are recovered with one semi-join at the end.
+    only repeats one round. When a round's item filter removes nothing, the
+    result is already a core: the next round would remove nothing, so it is
+    recorded without being run. Survival is a property of the pair, so the
+    full rows are recovered with one semi-join at the end (written to the
+    work folder with ``materialize_rows``, since splits read them twice).
     """
     rows_left = F.coalesce(F.sum("cnt"), F.lit(0)).alias("rows")
     edges, stats = materialize(df.groupBy(user, item).agg(F.count(F.lit(1)).alias("cnt")), rows_left,
@@ -46,8 +55,9 @@ def k_core(df: DataFrame, min_user: int = 3, min_item: int = 3, max_rounds: int
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
+        after_users = Observation(f"k_core_users_{uuid.uuid4().hex}")
         kept = min_interactions(edges, user, min_user)
-        kept = min_interactions(kept, item, min_item)
+        kept = min_interactions(kept, item, min_item, observation=after_users)
         kept, stats = materialize(kept, rows_left, name="k_core")
         left = stats["rows"]
         log.info("k-core round %d: %d rows left", rounds, left)
@@ -57,4 +67,13 @@ def k_core(df: DataFrame, min_user: int = 3, min_item: int = 3, max_rounds: int
         if left == rows:
             break
         rows = left
-    return df.join(edges.select(user, item), [user, item], "left_semi"), rounds
+        if after_users.get["rows"] == left and rounds < max_rounds:
+            rounds += 1
+            log.info("k-core round %d: %d rows left (already a core)", rounds, left)
+            if report is not None:
+                report.append(int(left))
+            break
+    out = df.join(edges.select(user, item), [user, item], "left_semi")
+    if materialize_rows:
+        out, _ = materialize(out, name="k_core_rows")
+    return out, rounds

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from forkline.operators.splits import (PRODUCTION, TEST, TRAIN, VALIDATION, spli
 from forkline.functions.columns import parse_review_date
 from forkline.plans.common import (FACTOR_VECTORS_SQL, RESTAURANT_REVIEWS_SQL, RESTAURANTS_SQL, factor_vectors,
                                    rated_restaurant_reviews, restaurants, table)
-from forkline.session import cut_lineage, work_path
+from forkline.session import cut_lineage, materialize, work_path
 from forkline.sources.writers import write_parquet, write_splits_csv, write_vocabulary
 
 log = logging.getLogger(__name__)
@@ -242,30 +243,34 @@ def build_interaction_dataset(spark: SparkSession, data_dir: str, out_dir: str |
     rows of businesses without training rows dropped; city and category
     vector attached last, so the wide columns never enter a shuffle.
 
-    With ``out_dir`` the vocabulary JSON and one header CSV per non-empty
-    split (category vector widened to ``category_0..N-1``) are written.
-    Rows left after each k-core round go to the log and to ``report``.
+    The result is written once to the work folder (rows per split observed
+    on the way) and returned from there. With ``out_dir`` the vocabulary
+    JSON and the header CSVs of the non-empty splits (category vector
+    widened to ``category_0..N-1``) are written too. Rows left after each
+    k-core round go to the log and to ``report``.
     """
     rest = restaurants(spark, data_dir, ("business_id", "city", "categories"))
     vocab = category_vocabulary(rest)
-    labels = vocabulary_labels(vocab)
     rows = rated_restaurant_reviews(spark, data_dir).withColumnRenamed("rating", "stars")
     rounds: list[int] = []
-    kept, _ = k_core(rows, 3, 3, 10, report=rounds)
+    # The vocabulary is a separate small job; it runs while the k-core rounds do.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        pending = pool.submit(vocabulary_labels, vocab)
+        kept, _ = k_core(rows, 3, 3, 10, report=rounds)
+        labels = pending.result()
     log.info("k-core rows after each round: %s", rounds)
     split = warm_start(split_chronological(kept), ("business_id",))
     items = multi_hot(rest, labels, "categories", "categories")
     out = (split.join(items, "business_id", "left")
            .select("review_id", "user_id", "business_id", "stars", "date", "city", "categories", "split"))
+    out, counts = materialize(out, *[F.count_if(F.col("split") == s).alias(s) for s in SPLITS],
+                              name="interactions")
+    log.info("interaction rows per split: %s", counts)
     if report is not None:
-        report["k_core_rows"] = rounds
-        report["n_categories"] = len(labels)
+        report.update({"k_core_rows": rounds, "n_categories": len(labels), "rows_per_split": counts})
     if out_dir:
-        out = cut_lineage(out)
         write_vocabulary(vocab, os.path.join(out_dir, "vocabulary"))
-        written = write_splits_csv(wide_categories(out, len(labels)), out_dir, SPLITS)
-        if report is not None:
-            report["rows_written"] = written
+        write_splits_csv(wide_categories(out, len(labels)), os.path.join(out_dir, "splits"))
     return out
 
 
@@ -318,7 +323,7 @@ def resplit_interactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_shuffle_split_job(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Seeded global shuffle of the interaction rows cut at exact 70/15/15 sizes."""
-    rows = cut_lineage(build_interaction_dataset(spark, data_dir).select("review_id"))
+    rows = build_interaction_dataset(spark, data_dir).select("review_id")
     return split_exact(rows, 0.3, 0.5, seed)
 
 
@@ -346,7 +351,7 @@ def build_id_mappings(rows: DataFrame, out_dir: str | None = None) -> DataFrame:
 
 def build_id_mappings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense user and item indexes of the interaction data, written as Parquet."""
-    rows = cut_lineage(build_interaction_dataset(spark, data_dir).select("user_id", "business_id"))
+    rows = build_interaction_dataset(spark, data_dir).select("user_id", "business_id")
     return build_id_mappings(rows, work_path(spark, "id_mappings"))
 
 

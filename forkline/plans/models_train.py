@@ -87,7 +87,6 @@ def train_factor_model(rows: DataFrame, out_dir: str | None = None, params: AlsP
 
 def train_factor_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """ALS on the interaction dataset with a random hold-out; model, factors and run written."""
-    rows = cut_lineage(build_interaction_dataset(spark, data_dir)
-                       .select("review_id", "user_id", "business_id", "stars"))
+    rows = build_interaction_dataset(spark, data_dir).select("review_id", "user_id", "business_id", "stars")
     return train_factor_model(rows, work_path(spark, "factor_model"))
 

@@ -24,22 +24,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", "true").csv(path)
 
 
-def write_splits_csv(df: DataFrame, out_dir: str, splits: tuple[str, ...],
-                     split_col: str = "split") -> dict[str, int]:
-    """One header-CSV folder per split name; an empty split is not written.
+def write_splits_csv(df: DataFrame, out_dir: str, split_col: str = "split") -> None:
+    """Header CSV per split value, in ``out_dir/<split_col>=<value>/``, in one pass.
 
-    Row counts per split come from one grouped count, and each non-empty
-    split is then written by its own filtered scan of ``df`` (which should be
-    materialised by the caller).
+    A split without rows gets no folder.
     """
-    counts = {r[split_col]: r["n"] for r in
-              df.groupBy(split_col).agg(F.count(F.lit(1)).alias("n")).collect()}
-    for name in splits:
-        if not counts.get(name):
-            log.info("split %s is empty; not written", name)
-            continue
-        write_csv(df.filter(F.col(split_col) == name).drop(split_col), os.path.join(out_dir, name))
-    return {name: int(counts.get(name, 0)) for name in splits}
+    df.write.mode("overwrite").partitionBy(split_col).option("header", "true").csv(out_dir)
 
 
 def write_vocabulary(vocab: DataFrame, path: str, prefix: str = "category_") -> None:

@@ -122,3 +122,18 @@ FEED_CASES = [
 def test_feed_matches_sql(spark, sf_dir, name, job, sql, key):
     expected = duck(sf_dir).execute(sql).df()
     assert_same_rows(job(spark, sf_dir), expected, key)
+
+
+from forkline.plans import quality as Q
+
+QUALITY_CASES = [
+    ("city_spelling_variants", Q.city_spelling_variants_job, Q.CITY_SPELLING_VARIANTS_SQL, ["city_key", "city"]),
+    ("log_arrival_delay", Q.log_arrival_delay_job, Q.LOG_ARRIVAL_DELAY_SQL, ["day"]),
+    ("feed_late_landing", Q.feed_late_landing_job, Q.FEED_LATE_LANDING_SQL, ["feed_file"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,key", QUALITY_CASES, ids=[c[0] for c in QUALITY_CASES])
+def test_quality_matches_sql(spark, sf_dir, name, job, sql, key):
+    expected = duck(sf_dir).execute(sql).df()
+    assert_same_rows(job(spark, sf_dir), expected, key)
