@@ -199,17 +199,18 @@ def ab_compare(log: DataFrame, control: str = "production") -> DataFrame:
             .select("log_id", "deployment", "duration_s").dropDuplicates(["log_id"]))
     arms = rows.groupBy("deployment").agg(F.count(F.lit(1)).alias("n"), F.avg("duration_s").alias("mean"),
                                           F.var_samp("duration_s").alias("variance"))
-    base = arms.filter(F.col("deployment") == control).select(
-        F.col("n").alias("n_p"), F.col("mean").alias("mean_p"), F.col("variance").alias("var_p"))
-    se_a = F.col("variance") / F.col("n")
-    se_p = F.col("var_p") / F.col("n_p")
+    base = arms.filter(F.col("deployment") == control)
+    # The control arm's statistics as scalar subqueries (null when absent).
+    n_p = base.select("n").scalar()
+    mean_p = base.select("mean").scalar()
+    var_p = base.select("variance").scalar()
+    se_a = F.try_divide(F.col("variance"), F.col("n"))
+    se_p = F.try_divide(var_p, n_p)
     denom = F.sqrt(se_a + se_p)
-    df_den = (se_a * se_a) / (F.col("n") - 1) + (se_p * se_p) / (F.col("n_p") - 1)
-    valid = (F.col("deployment") != control) & (F.col("n") >= 2) & (F.col("n_p") >= 2)
-    # ``base`` is the control arm's single row, attached to every arm by its name.
-    out = (arms.withColumn("_ctl", F.lit(control))
-           .join(base.withColumn("_ctl", F.lit(control)), "_ctl", "left"))
+    df_den = F.try_divide(se_a * se_a, F.col("n") - 1) + F.try_divide(se_p * se_p, n_p - 1)
+    valid = (F.col("deployment") != control) & (F.col("n") >= 2) & (n_p >= 2)
+    out = arms.withColumn("mean_p", mean_p)
     return out.select(
         "deployment", F.col("n").cast("long"), "mean", "variance",
-        F.when(valid & (denom > 0), (F.col("mean") - F.col("mean_p")) / denom).alias("t"),
-        F.when(valid & (df_den > 0), F.pow(se_a + se_p, 2) / df_den).alias("df"))
+        F.when(valid & (denom > 0), F.try_divide(F.col("mean") - F.col("mean_p"), denom)).alias("t"),
+        F.when(valid & (df_den > 0), F.try_divide(F.pow(se_a + se_p, 2), df_den)).alias("df"))

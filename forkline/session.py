@@ -63,6 +63,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "work", *parts, uuid.uuid4().hex)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path))
+
+
 def materialize(df: DataFrame, *metrics: Column, name: str = "table") -> tuple[DataFrame, dict]:
     """Write ``df`` as a Parquet table in the shared work folder and read it back.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.operators.feed import KEPT, RECORD_COLUMNS, classify_lines, mark_repeats, validation_report
+from forkline.session import path_exists
 from forkline.sources.tables import REVIEW_FEED
 from forkline.streaming.sinks import BATCH_COL, write_batch
 
@@ -37,13 +38,9 @@ def _kept_path(out_dir: str) -> str:
 
 def _seen_digests(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
     path = _kept_path(out_dir)
-    if not os.path.isdir(path) and "://" not in path:
+    if not path_exists(spark, path):
         return None
-    try:
-        kept = spark.read.parquet(path)
-    except Exception:
-        return None
-    return kept.filter(F.col(BATCH_COL) < batch_id).select("line_hash")
+    return spark.read.parquet(path).filter(F.col(BATCH_COL) < batch_id).select("line_hash")
 
 
 def process_feed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
