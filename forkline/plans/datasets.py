@@ -55,11 +55,11 @@ RESTAURANT_REVIEWS_JOB_SQL = RESTAURANT_REVIEWS_SQL
 def category_vocabulary_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Frequent category labels of restaurants with a stable index.
 
-    With ``out_dir`` the vocabulary is also written as one JSON document.
+    The vocabulary is also written as one JSON document, to ``out_dir`` or to
+    the work folder.
     """
-    vocab = category_vocabulary(restaurants(spark, data_dir, ("categories",)))
-    if out_dir:
-        write_vocabulary(vocab, os.path.join(out_dir, "vocabulary"))
+    vocab, _ = materialize(category_vocabulary(restaurants(spark, data_dir, ("categories",))), name="vocabulary")
+    write_vocabulary(vocab, os.path.join(out_dir or work_path(spark, "vocabulary"), "vocabulary"))
     return vocab
 
 
@@ -318,7 +318,10 @@ def resplit_interactions(rows: DataFrame, seed: int = 42, out_dir: str | None =
 def resplit_interactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interaction rows re-split at random per user, splits written to the work folder."""
     rows = build_interaction_dataset(spark, data_dir)
-    return resplit_interactions(rows, 42, work_path(spark, "resplit"))
+    report: dict = {}
+    out = resplit_interactions(rows, 42, work_path(spark, "resplit"), report)
+    log.info("re-split rows, users and businesses per split: %s", report["splits"])
+    return out
 
 
 def exact_shuffle_split_job(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -179,3 +179,22 @@ def test_network_learns_planted_ratings(spark):
     assert history[-1]["train_loss"] < history[0]["train_loss"]
     pred = mlp.forward(weights, x)
     assert np.all((pred > 0) & (pred < 5))
+
+
+def test_resplit_keeps_original_rows_and_warm_businesses(spark, sf_dir):
+    out = D.resplit_interactions_job(spark, sf_dir)
+    rows = out.collect()
+    assert len(rows) == len({r.review_id for r in rows})
+    assert len(rows) == len({(r.user_id, r.business_id, r.stars) for r in rows})
+    train_items = {r.business_id for r in rows if r.split == "train"}
+    assert all(r.business_id in train_items for r in rows if r.split != "train")
+    source = {r.review_id: r for r in D.build_interaction_dataset(spark, sf_dir).collect()}
+    for r in rows:
+        s = source[r.review_id]
+        assert (s.user_id, s.business_id, s.stars, s.date) == (r.user_id, r.business_id, r.stars, r.date)
+
+
+def test_resplit_fails_without_key_columns(spark):
+    df = spark.createDataFrame([("r", "u", 1.0)], "review_id string, user_id string, stars double")
+    with pytest.raises(ValueError):
+        D.resplit_interactions(df)
