@@ -70,3 +70,25 @@ def dedup_repeat_ratings(df: DataFrame, keys: tuple[str, ...] = ("user_id", "bus
     picked = df.groupBy(*keys).agg(F.min(F.struct(*order, *[c for c in others if c not in order]))
                                    .alias("_first"))
     return picked.select(*keys, "_first.*").select(*df.columns)
+
+
+def union_tables(*dfs: DataFrame) -> DataFrame:
+    """Bag union by column name; columns missing from a table become null."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def expand_vector(df: DataFrame, col: str, prefix: str, width: int | None = None) -> DataFrame:
+    """One column per vector position (``prefix0``, ``prefix1``, ...), up to the longest vector.
+
+    Short vectors, nulls and NaN entries give 0.0. The width comes from one
+    ``max(size)`` pass unless it is given.
+    """
+    n = width if width is not None else (df.agg(F.max(F.size(col))).first()[0] or 0)
+
+    def at(i: int):
+        v = F.get(F.col(col), i).cast("double")
+        return F.coalesce(F.nanvl(v, F.lit(0.0)), F.lit(0.0)).alias(f"{prefix}{i}")
+    return df.select(*[c for c in df.columns if c != col], *[at(i) for i in range(n)])

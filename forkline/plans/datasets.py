@@ -152,9 +152,12 @@ K_CORE_FILTER_SQL = _k_core_sql(f"SELECT * FROM ({RESTAURANT_REVIEWS_SQL}) WHERE
 # ------------------------------------------------------------------- splits
 
 def chronological_split_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The chronological split of the 3-core rows, before and after the business check."""
+    """The chronological split of the 3-core rows, before and after the business check.
+
+    The split before the check is written once, since both results read it.
+    """
     kept, _ = k_core_rows(spark, data_dir)
-    before = split_chronological(kept)
+    before, _ = materialize(split_chronological(kept), name="chronological")
     return before, warm_start(before, ("business_id",))
 
 
@@ -185,8 +188,6 @@ SELECT * FROM b WHERE split = 'train'
 def split_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, users and businesses per chronological split and of the rows the check dropped."""
     before, after = chronological_split_parts(spark, data_dir)
-    before = cut_lineage(before)
-    after = warm_start(before, ("business_id",))
     dropped = before.join(after.select("review_id"), "review_id", "left_anti")
     return split_report(after, dropped)
 

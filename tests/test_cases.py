@@ -170,3 +170,19 @@ def test_correlation_of_constant_column_is_null(spark):
     assert got[("a", "a")] == 1.0 and got[("c", "c")] is None and got[("a", "c")] is None
     assert got[("a", "b")] == pytest.approx(got[("b", "a")])
     assert got[("a", "b")] == pytest.approx(0.9933992677987828)
+
+
+def test_expand_vector_pads_short_rows(spark):
+    from forkline.operators.prepare import expand_vector
+    df = spark.createDataFrame([(1, [1.0, 2.0]), (2, [3.0]), (3, []), (4, None), (5, [float("nan"), 1.0])],
+                               "id int, v array<double>")
+    got = {r.id: (r.v0, r.v1) for r in expand_vector(df, "v", "v").collect()}
+    assert got == {1: (1.0, 2.0), 2: (3.0, 0.0), 3: (0.0, 0.0), 4: (0.0, 0.0), 5: (0.0, 1.0)}
+
+
+def test_union_tables_fills_missing_columns(spark):
+    from forkline.operators.prepare import union_tables
+    a = spark.createDataFrame([("u", 1.0)], "user_id string, rating double")
+    b = spark.createDataFrame([("v", "x")], "user_id string, city string")
+    rows = sorted(union_tables(a, b).collect(), key=lambda r: r.user_id)
+    assert [(r.user_id, r.rating, r.city) for r in rows] == [("u", 1.0, None), ("v", None, "x")]
