@@ -26,6 +26,17 @@ QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 STATUS_CLASSES = ("1xx", "2xx", "3xx", "4xx", "5xx")
 
 
+def utc_event_time(df: DataFrame, col: str) -> Column:
+    """A zone-less timestamp column read as UTC, whatever the session time zone.
+
+    Casting to ``timestamp`` reads the wall clock in the session zone;
+    shifting back by that zone's offset gives the instant of the same wall
+    clock in UTC (an identity when the session zone is UTC).
+    """
+    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    return F.from_utc_timestamp(F.col(col).cast("timestamp"), zone)
+
+
 def recommend_calls(log: DataFrame, watermark: str | None = None) -> DataFrame:
     """``/recommend`` rows with an event-time column ``event_ts`` (ts read as UTC).
 
@@ -33,7 +44,7 @@ def recommend_calls(log: DataFrame, watermark: str | None = None) -> DataFrame:
     lets a watermark on ``event_ts`` expire the de-duplication state.
     """
     calls = (log.filter(F.col("handler") == RECOMMEND)
-             .select("log_id", F.col("ts").cast("timestamp").alias("event_ts"), "status", "duration_s"))
+             .select("log_id", utc_event_time(log, "ts").alias("event_ts"), "status", "duration_s"))
     if watermark:
         calls = calls.withWatermark("event_ts", watermark)
     return calls.dropDuplicates(["log_id", "event_ts"])
