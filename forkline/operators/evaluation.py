@@ -83,14 +83,14 @@ def compare_variants(pairs: DataFrame, versions: DataFrame, label: str = "label"
 
 
 def week_index(ts: Column, t0: Column) -> Column:
-    """Whole weeks since ``t0``."""
-    seconds = F.unix_micros(ts.cast("timestamp")) - F.unix_micros(t0.cast("timestamp"))
-    return F.floor(seconds / F.lit(7 * 86400 * 1_000_000)).cast("int")
+    """Whole weeks since ``t0`` (a midnight), counted on the zone-less wall clock."""
+    micros = F.timestamp_diff("MICROSECOND", t0, ts)
+    return F.floor(micros / F.lit(7 * 86400 * 1_000_000)).cast("int")
 
 
 def first_midnight(values: DataFrame, ts: str = "scored_at") -> Column:
     """Scalar: midnight of the earliest ``ts`` date in ``values``."""
-    return values.agg(F.to_timestamp(F.to_date(F.min(ts))).cast("timestamp_ntz")).scalar()
+    return values.agg(F.to_date(F.min(ts)).cast("timestamp_ntz")).scalar()
 
 
 def fixed_bin(x: Column, lo: float = 0.0, hi: float = 5.0, bins: int = 10) -> Column:

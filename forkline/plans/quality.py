@@ -59,8 +59,7 @@ SELECT per.city_key, per.city, per.n_businesses, c.canonical FROM per JOIN c USI
 def log_arrival_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of request start: lines, lines later than a minute, exact p50 / p99 and the maximum delay."""
     log = table(spark, data_dir, "request_log").dropDuplicates(["log_id"])
-    delay = (F.unix_micros(F.col("logged_at").cast("timestamp"))
-             - F.unix_micros(F.col("ts").cast("timestamp"))) / F.lit(1e6)
+    delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("logged_at")) / F.lit(1e6)
     rows = log.select(F.to_date("ts").alias("day"), delay.alias("delay_s"))
     q = exact_quantiles(rows, "delay_s", ["day"], {"p50_s": 0.5, "p99_s": 0.99})
     extra = rows.groupBy("day").agg(F.count_if(F.col("delay_s") > LATE_SECONDS).alias("late_rows"),

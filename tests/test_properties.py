@@ -198,3 +198,18 @@ def test_resplit_fails_without_key_columns(spark):
     df = spark.createDataFrame([("r", "u", 1.0)], "review_id string, user_id string, stars double")
     with pytest.raises(ValueError):
         D.resplit_interactions(df)
+
+
+def test_network_trains_through_the_averaging_tree(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(800, 4)).astype(np.float32)
+    y = np.clip(np.rint(3 + x[:, 0]), 1, 5)
+    df = spark.createDataFrame([(row.tolist(), float(t)) for row, t in zip(x, y)], "features array<float>, label double")
+    params = mlp.MlpParams(epochs=2, batch_size=512, hidden1=8, hidden2=4)
+    direct = mlp.train(df, None, 4, params, workers=mlp.AVERAGE_FAN_IN * 2)
+    tree = mlp.train(df, None, 4, params, workers=mlp.AVERAGE_FAN_IN * 2 + 1)
+    assert set(direct) == set(tree)
+    for k in direct:
+        assert np.all(np.isfinite(tree[k]))
+    pred = mlp.forward(tree, x)
+    assert np.all((pred > 0) & (pred < 5))
