@@ -7,6 +7,8 @@ large to hold in one task.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +42,23 @@ def overview(df: DataFrame) -> DataFrame:
         F.lit(n_cols).cast("int").alias("n_columns"))
 
 
+def first_distinct_keys(df: DataFrame, key: str, n: int) -> DataFrame:
+    """The ``n`` smallest distinct values of string column ``key`` (code-point order).
+
+    Each partition keeps its own ``n`` smallest distinct values (Arrow
+    compute inside the task), so only ``n`` values per partition are
+    shuffled, never the whole column; the global answer is among them.
+    """
+    def smallest(batches):
+        best = pa.array([], pa.string())
+        for batch in batches:
+            merged = pc.unique(pa.concat_arrays([best, batch.column(0).cast(pa.string()).drop_null()]))
+            best = pc.take(merged, pc.sort_indices(merged)[:n])
+        yield pa.RecordBatch.from_arrays([best], names=[key])
+    candidates = df.select(F.col(key).cast("string").alias(key)).mapInArrow(smallest, f"{key} string")
+    return candidates.distinct().orderBy(F.col(key).cast("binary")).limit(n)
+
+
 def preview(df: DataFrame, n: int = 10, order: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows in a stable order (a top-n, planned as TakeOrderedAndProject)."""
     return df.orderBy(*(order or df.columns[:1])).limit(n)

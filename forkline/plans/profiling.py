@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkline.operators.profile import (correlation_matrix, describe, duplicate_count, missing_values,
+from forkline.operators.profile import (correlation_matrix, describe, duplicate_count, first_distinct_keys,
+                                        missing_values,
                                         overview, rated_groups, rating_summary, sample_points,
                                         top_groups, value_distribution)
 from forkline.plans.common import (FACTOR_VECTORS_SQL, RESTAURANT_REVIEWS_SQL, RESTAURANTS_SQL,
@@ -30,12 +31,12 @@ def table_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_reviews_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` unique reviews by ``review_id`` (code-point order), all columns as stored.
 
-    The ``n`` smallest distinct ids are found on the id column alone; only
-    the rows of those ids are then read in full and de-duplicated.
+    The ``n`` smallest distinct ids are found on the id column alone, ``n``
+    per partition at most; only the rows of those ids are then read in full
+    and de-duplicated.
     """
     reviews = table(spark, data_dir, "reviews")
-    first_ids = (reviews.select("review_id").distinct()
-                 .orderBy(F.col("review_id").cast("binary")).limit(n))
+    first_ids = first_distinct_keys(reviews, "review_id", n)
     rows = reviews.join(F.broadcast(first_ids), "review_id", "left_semi").dropDuplicates(["review_id"])
     return rows.orderBy(F.col("review_id").cast("binary")).select(*reviews.columns)
 
