@@ -20,7 +20,7 @@ from forkline.operators.categories import (category_vocabulary, multi_hot, vocab
 from forkline.operators.kcore import k_core
 from forkline.operators.prepare import dedup_repeat_ratings, unique_reviews
 from forkline.operators.ranking import global_rank
-from forkline.operators.splits import (PRODUCTION, TEST, TRAIN, VALIDATION, split_bernoulli,
+from forkline.operators.splits import (TEST, TRAIN, VALIDATION, split_bernoulli,
                                        split_chronological, split_exact, split_random_per_user,
                                        split_report, split_temporal, warm_start)
 from forkline.functions.columns import parse_review_date

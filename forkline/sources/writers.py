@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-import logging
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 
 def write_parquet(df: DataFrame, path: str, by: list[str] | None = None) -> None:
     """Overwrite ``path`` with ``df`` as Parquet, partitioned by ``by`` when given."""
