@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from forkline.plans import feed as FD
@@ -81,3 +82,38 @@ def test_request_stream_answers_each_request_once(spark, sf_dir, tmp_path):
     run()
     assert_same_rows(answers(spark, sink), duck(sf_dir).execute(R.SERVE_RECOMMENDATIONS_SQL).df(),
                      ["request_id", "rank"])
+
+
+def test_late_rows_within_the_watermark_count_once(spark, tmp_path):
+    import datetime as dt
+
+    import pandas as pd
+
+    from forkline.operators import service
+    from forkline.sources.tables import REQUEST_LOG
+
+    base = dt.datetime(2024, 11, 2, 10, 0, 0)
+
+    def rows(specs):
+        df = pd.DataFrame([{"log_id": i, "ts": t, "logged_at": t + dt.timedelta(seconds=1), "handler": "/recommend",
+                            "method": "POST", "status": 200, "duration_s": d, "user_id": "u", "k": 10,
+                            "deployment": "production", "instance": "a"} for i, t, d in specs])
+        return df.astype({"status": "int32", "k": "int32"})
+
+    def write(df, path):
+        pq.write_table(pa.Table.from_pandas(df, preserve_index=False), path, coerce_timestamps="us")
+
+    source = tmp_path / "source"
+    source.mkdir()
+    first = rows([(i, base + dt.timedelta(seconds=20 * i), 0.1 * (i + 1)) for i in range(10)])
+    write(first, source / "log-0.parquet")
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    run_metrics_view(spark, str(source), "mean_latency", sink, ckpt)
+    # A line an hour late (inside the 3-hour watermark), and a second copy of line 3.
+    late = rows([(100, base - dt.timedelta(hours=1), 2.0), (3, base + dt.timedelta(seconds=60), 0.4)])
+    write(late, source / "log-1.parquet")
+    got = run_metrics_view(spark, str(source), "mean_latency", sink, ckpt)
+    every = spark.createDataFrame(pd.concat([first, late]).drop_duplicates(), schema=REQUEST_LOG)
+    want = service.mean_latency(service.window_aggregates(service.recommend_calls(every)))
+    assert_same_rows(got, want.toPandas(), ["window_start"])
+    assert got.filter(got.window_start < base - dt.timedelta(minutes=30)).count() == 4
