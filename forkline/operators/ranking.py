@@ -28,6 +28,18 @@ HOT_GROUP_ROWS = 1_000_000
 _POSITION_BITS = 33
 
 
+def range_partitions(df: DataFrame, bytes_per_partition: int = 128 * 1024 * 1024) -> int:
+    """Partitions for a range shuffle of ``df``: one per ``bytes_per_partition`` of
+    the optimizer's size estimate, and at least the session's shuffle parallelism.
+    The estimate comes from the plan's statistics; nothing is executed."""
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return base
+    return max(base, min(size // bytes_per_partition + 1, 100_000))
+
+
 def _order_columns(order: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
@@ -38,7 +50,7 @@ def global_rank(df: DataFrame, order: list[str | Column], rank_col: str = "rank"
 
     ``order`` must be unique over the rows.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or range_partitions(df)
     cols = _order_columns(order)
     # Range bounds come from a sample whose rows depend on shuffle fetch
     # order, so the placement is materialised once; both uses below (and any
