@@ -1,0 +1 @@
+"""Reusable Column expressions (all built from Spark SQL functions)."""

@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks that know nothing of table locations."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs and the restart-safe table sink they write to."""
