@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkline.operators.ranking import global_rank
+from forkline.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,12 @@ def encode_ratings(rows: DataFrame, user_map: DataFrame, item_map: DataFrame,
 
 
 def fit_als(ratings: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
-    """Fit ALS on ``userCol, itemCol, rating``; cold-start predictions are dropped."""
+    """Fit ALS on ``userCol, itemCol, rating``; cold-start predictions are dropped.
+
+    ALS checkpoints its factor lineage every ``checkpoint_interval``
+    iterations into the shared checkpoint folder.
+    """
+    checkpoint_root(ratings.sparkSession)
     als = ALS(rank=params.rank, maxIter=params.max_iter, regParam=params.reg_param,
               nonnegative=params.nonnegative, seed=params.seed, userCol="userCol", itemCol="itemCol",
               ratingCol="rating", coldStartStrategy="drop", implicitPrefs=False,

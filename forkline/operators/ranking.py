@@ -9,7 +9,8 @@ own, and only one small row per partition comes back to the driver to turn
 local positions into global ones.
 
 The sort key must be unique (add an id column as the last key). The
-placement is checkpointed, so every later use sees the same positions.
+placement is written once to the shared work folder, so every later use
+sees the same positions.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forkline.session import cut_lineage
+from forkline.session import materialize_table
 
 # Groups larger than this are ranked across many tasks instead of by a
 # window that would sort the whole group in one task.
@@ -30,14 +31,21 @@ _POSITION_BITS = 33
 
 def range_partitions(df: DataFrame, bytes_per_partition: int = 128 * 1024 * 1024) -> int:
     """Partitions for a range shuffle of ``df``: one per ``bytes_per_partition`` of
-    the optimizer's size estimate, and at least the session's shuffle parallelism.
-    The estimate comes from the plan's statistics; nothing is executed."""
-    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    the optimizer's size estimate, at least the session's shuffle parallelism
+    and at most four per core. Nothing is executed; an unknown estimate
+    (for example of a checkpointed plan) falls back to the shuffle parallelism.
+    """
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    unknown = int(spark.conf.get("spark.sql.defaultSizeInBytes", str(2 ** 63 - 1)))
     try:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return base
-    return max(base, min(size // bytes_per_partition + 1, 100_000))
+    if size >= unknown:
+        return base
+    ceiling = max(base, 4 * spark.sparkContext.defaultParallelism)
+    return max(base, min(size // bytes_per_partition + 1, ceiling))
 
 
 def _order_columns(order: list[str | Column]) -> list[Column]:
@@ -55,7 +63,7 @@ def global_rank(df: DataFrame, order: list[str | Column], rank_col: str = "rank"
     # Range bounds come from a sample whose rows depend on shuffle fetch
     # order, so the placement is materialised once; both uses below (and any
     # recomputation after a lost executor) then see the same partitions.
-    placed = cut_lineage(df.repartitionByRange(n, *cols)
+    placed = materialize_table(df.repartitionByRange(n, *cols)
                          .sortWithinPartitions(*cols)
                          .withColumn("_gr_pid", F.spark_partition_id())
                          .withColumn("_gr_pos", F.monotonically_increasing_id()
@@ -104,7 +112,7 @@ def rank_within(df: DataFrame, keys: list[str], order: list[str | Column],
     else:
         # Every hot key holds more than ``max_group_rows`` rows, so there are
         # at most rows / max_group_rows of them: a proven bound for broadcast.
-        hot = F.broadcast(cut_lineage(hot))
+        hot = F.broadcast(materialize_table(hot))
         cold_rows = df.join(hot, keys, "left_anti")
         hot_rows = df.join(hot, keys, "left_semi")
         out = by_window(cold_rows).unionByName(

@@ -26,7 +26,7 @@ from forkline.operators.splits import (TEST, TRAIN, VALIDATION, split_bernoulli,
 from forkline.functions.columns import parse_review_date
 from forkline.plans.common import (FACTOR_VECTORS_SQL, RESTAURANT_REVIEWS_SQL, RESTAURANTS_SQL, factor_vectors,
                                    rated_restaurant_reviews, restaurants, table)
-from forkline.session import cut_lineage, materialize, work_path
+from forkline.session import materialize, materialize_table, work_path
 from forkline.sources.writers import write_parquet, write_splits_csv, write_vocabulary
 
 log = logging.getLogger(__name__)
@@ -306,7 +306,7 @@ def resplit_interactions(rows: DataFrame, seed: int = 42, out_dir: str | None =
     before = split_random_per_user(kept, 0.6, 0.2, seed)
     out = warm_start(before, ("business_id",))
     if out_dir or report is not None:
-        before = cut_lineage(before)
+        before = materialize_table(before)
         out = warm_start(before, ("business_id",))
         if report is not None:
             dropped = before.join(out.select("review_id"), "review_id", "left_anti")
@@ -346,7 +346,7 @@ def build_id_mappings(rows: DataFrame, out_dir: str | None = None) -> DataFrame:
         ranked = global_rank(ids, [F.col("id").cast("binary")], "_r")
         part = ranked.select(F.lit(kind).alias("kind"), "id", (F.col("_r") - 1).alias("idx"))
         if out_dir:
-            part = cut_lineage(part)
+            part = materialize_table(part)
             write_parquet(part.select(F.col("id").alias(col), F.col("idx").alias(f"{kind}Col")),
                           os.path.join(out_dir, f"{kind}_mapping"))
         out = part if out is None else out.unionByName(part)

@@ -17,7 +17,7 @@ from forkline.operators.factorization import (AlsParams, decode_factors, dense_i
 from forkline.operators.splits import TRAIN, split_bernoulli, warm_start
 from forkline.plans.common import rated_restaurant_reviews
 from forkline.plans.datasets import build_interaction_dataset
-from forkline.session import cut_lineage, work_path
+from forkline.session import materialize_table, work_path
 from forkline.sources.writers import write_factors
 
 log = logging.getLogger(__name__)
@@ -26,9 +26,10 @@ log = logging.getLogger(__name__)
 def fit_als_on(rows: DataFrame, params: AlsParams, model_dir: str | None = None) -> DataFrame:
     """Fit ALS on every row (``user_id, business_id, rating``); returns ``kind, id, vector``."""
     ratings = rows.filter(F.col("rating").isNotNull()).select("user_id", "business_id", "rating")
-    user_map = cut_lineage(dense_ids(ratings, "user_id", "userCol"))
-    item_map = cut_lineage(dense_ids(ratings, "business_id", "itemCol"))
-    encoded = cut_lineage(encode_ratings(ratings, user_map, item_map).select("userCol", "itemCol", "rating"))
+    user_map = materialize_table(dense_ids(ratings, "user_id", "userCol"))
+    item_map = materialize_table(dense_ids(ratings, "business_id", "itemCol"))
+    encoded = materialize_table(encode_ratings(ratings, user_map, item_map)
+                                .select("userCol", "itemCol", "rating"))
     model = fit_als(encoded, params)
     if model_dir:
         model.write().overwrite().save(model_dir)
@@ -39,7 +40,7 @@ def fit_als_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-negative rank-10 factors of every user and business of the rated restaurant reviews."""
     out = work_path(spark, "als")
     factors = fit_als_on(rated_restaurant_reviews(spark, data_dir), AlsParams(), os.path.join(out, "model"))
-    return cut_lineage(factors)
+    return materialize_table(factors)
 
 
 def train_factor_model(rows: DataFrame, out_dir: str | None = None, params: AlsParams = AlsParams(),
@@ -53,11 +54,11 @@ def train_factor_model(rows: DataFrame, out_dir: str | None = None, params: AlsP
     run record (JSON) are written.
     """
     ratings = rows.select("review_id", "user_id", "business_id", F.col("stars").alias("rating"))
-    user_map = cut_lineage(dense_ids(ratings, "user_id", "userCol"))
-    item_map = cut_lineage(dense_ids(ratings, "business_id", "itemCol"))
+    user_map = materialize_table(dense_ids(ratings, "user_id", "userCol"))
+    item_map = materialize_table(dense_ids(ratings, "business_id", "itemCol"))
     encoded = encode_ratings(ratings, user_map, item_map)
     split = split_bernoulli(encoded, 1.0 - holdout, seed, labels=(TRAIN, "test"))
-    split = cut_lineage(warm_start(split, ("user_id", "business_id")))
+    split = materialize_table(warm_start(split, ("user_id", "business_id")))
     train = split.filter(F.col("split") == TRAIN).select("userCol", "itemCol", "rating")
     test = split.filter(F.col("split") == "test").select("userCol", "itemCol", "rating")
     model = fit_als(train, params)

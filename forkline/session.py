@@ -88,11 +88,10 @@ def materialize(df: DataFrame, *metrics: Column, name: str = "table") -> tuple[D
     return df.sparkSession.read.parquet(path), values
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder.
+def materialize_table(df: DataFrame, name: str = "table") -> DataFrame:
+    """``df`` written once to the shared work folder and read back (see ``materialize``).
 
-    Iterative jobs call this once per round so that plans stay flat and a
-    lost executor recomputes from the last round instead of the start.
+    The plan restarts from the written table, keeps its size statistics
+    for the optimizer, and a lost executor recomputes from there.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, name=name)[0]
