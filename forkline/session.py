@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Private work folders of local sessions started without a checkpoint
+# folder, one per Spark application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def build_session(master: str = "local[*]", app_name: str = "forkline",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
@@ -42,7 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     A cluster names it in ``spark.checkpoint.dir``. A local session without
-    the setting gets a new private folder, set once for the session.
+    the setting gets a new private folder, chosen once per application (the
+    setting itself cannot change at run time).
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
@@ -51,8 +56,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="forkline-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        app = spark.sparkContext.applicationId
+        root = _LOCAL_ROOTS.get(app)
+        if root is None:
+            root = _LOCAL_ROOTS.setdefault(app, tempfile.mkdtemp(prefix="forkline-"))
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root

@@ -186,3 +186,34 @@ def test_union_tables_fills_missing_columns(spark):
     b = spark.createDataFrame([("v", "x")], "user_id string, city string")
     rows = sorted(union_tables(a, b).collect(), key=lambda r: r.user_id)
     assert [(r.user_id, r.rating, r.city) for r in rows] == [("u", 1.0, None), ("v", None, "x")]
+
+
+def test_work_folder_without_a_checkpoint_setting():
+    from forkline import session as S
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Context:
+        def __init__(self, master):
+            self.master, self.applicationId, self.dirs = master, f"app-{master}", []
+
+        def getConf(self):
+            return Conf()
+
+        def getCheckpointDir(self):
+            return self.dirs[-1] if self.dirs else None
+
+        def setCheckpointDir(self, path):
+            self.dirs.append(path)
+
+    class Session:
+        def __init__(self, master):
+            self.conf, self.sparkContext = Conf(), Context(master)
+
+    local = Session("local[2]")
+    first = S.checkpoint_root(local)
+    assert S.checkpoint_root(local) == first and local.sparkContext.dirs == [first + "/rdd"]
+    with pytest.raises(RuntimeError):
+        S.checkpoint_root(Session("spark://cluster:7077"))
