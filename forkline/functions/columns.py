@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # case-insensitive substring of its categories ("Seafood" passes).
 RESTAURANT_PATTERN = "(?i)(food|restaurant)"
 
-# Timestamp layout of review dates.
-DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Layout of review dates.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 # Unicode white space stripped around tokens (trim() alone leaves tabs).
 _EDGE_SPACE = r"^[\s ]+|[\s ]+$"
@@ -34,7 +34,19 @@ def is_restaurant(categories: Column) -> Column:
 
 def parse_review_date(col: Column) -> Column:
     """Parse ``YYYY-MM-DD HH:MM:SS`` text into a zone-less timestamp."""
-    return F.try_to_timestamp(col, F.lit(DATE_FORMAT)).cast("timestamp_ntz")
+    return F.when(col.rlike(DATE_PATTERN), col.try_cast("timestamp_ntz"))
+
+
+def json_object(text: Column) -> Column:
+    """The JSON object that ``text`` consists of, as a variant; null for anything else.
+
+    The parser stops after the first value, so text that goes on is found by
+    parsing it once more inside a list and inside an object.
+    """
+    value = F.try_parse_json(text)
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
 def seeded_unit(key: Column, seed: int) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkline.functions.columns import parse_review_date
+from forkline.functions.columns import json_object, parse_review_date
 
 KEPT, MALFORMED, MISSING, BAD_TEXT, REPEAT = "kept", "malformed", "missing_field", "bad_text", "repeat"
 REQUIRED = ("review_id", "user_id", "business_id", "date")
@@ -45,10 +45,10 @@ def _integer(v: Column, name: str) -> Column:
 
 def classify_lines(feed: DataFrame) -> DataFrame:
     """Feed rows with ``status`` (all but ``repeat``) and the parsed record columns."""
-    v = F.try_parse_json(F.col("line"))
+    v = json_object(F.col("line"))
     parsed = feed.select("feed_file", "line_no", "line", v.alias("_v"))
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    is_object = v.isNotNull()
     has_fields = F.lit(True)
     for name in REQUIRED:
         has_fields = has_fields & _is_text(v, name)

@@ -84,11 +84,11 @@ def duplicate_count(df: DataFrame, name: str) -> DataFrame:
     needs two 64-bit hashes to agree at once).
     """
     cols = [F.col(c) for c in df.columns]
-    packed = F.to_json(F.array(F.struct(*cols)))
-    digest = df.select(F.xxhash64(packed).alias("_h1"), F.hash(packed).alias("_h2"),
-                       F.crc32(F.encode(packed, "UTF-8")).alias("_h3"))
+    # The hashes skip nulls, so the null flags are hashed as well.
+    packed = [*cols, *(c.isNull() for c in cols)]
+    digest = df.select(F.xxhash64(*packed).alias("_h1"), F.xxhash64(F.lit(1), *packed).alias("_h2"))
     row = digest.agg(F.count(F.lit(1)).alias("n_rows"),
-                     F.count_distinct("_h1", "_h2", "_h3").alias("n_distinct"))
+                     F.count_distinct("_h1", "_h2").alias("n_distinct"))
     return row.select(F.lit(name).alias("table_name"), F.col("n_rows").cast("long"),
                       F.col("n_distinct").cast("long"),
                       (F.col("n_rows") - F.col("n_distinct")).cast("long").alias("duplicates"))

@@ -31,21 +31,21 @@ _POSITION_BITS = 33
 
 def range_partitions(df: DataFrame, bytes_per_partition: int = 128 * 1024 * 1024) -> int:
     """Partitions for a range shuffle of ``df``: one per ``bytes_per_partition`` of
-    the optimizer's size estimate, at least the session's shuffle parallelism
-    and at most four per core. Nothing is executed; an unknown estimate
+    the tables it reads and at least the session's shuffle parallelism. (The
+    estimate of a whole plan multiplies the sizes of joined tables.) Nothing is executed; an unknown estimate
     (for example of a checkpointed plan) falls back to the shuffle parallelism.
     """
     spark = df.sparkSession
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
     unknown = int(spark.conf.get("spark.sql.defaultSizeInBytes", str(2 ** 63 - 1)))
     try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
     except Exception:
         return base
     if size >= unknown:
         return base
-    ceiling = max(base, 4 * spark.sparkContext.defaultParallelism)
-    return max(base, min(size // bytes_per_partition + 1, ceiling))
+    return max(base, size // bytes_per_partition + 1)
 
 
 def _order_columns(order: list[str | Column]) -> list[Column]:

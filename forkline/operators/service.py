@@ -24,6 +24,10 @@ WINDOW_SECONDS = 60.0
 LATENCY_BUCKETS = (0.1, 0.5, 1.0)
 QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 STATUS_CLASSES = ("1xx", "2xx", "3xx", "4xx", "5xx")
+# Columns of ``window_aggregates`` with the default buckets.
+WINDOW_COUNTS = ("window_start timestamp, window_end timestamp, n_all bigint, n bigint, sum_s double, "
+                 "le_0_1 bigint, le_0_5 bigint, le_1_0 bigint, "
+                 "c_1xx bigint, c_2xx bigint, c_3xx bigint, c_4xx bigint, c_5xx bigint")
 
 
 def utc_event_time(df: DataFrame, col: str) -> Column:
@@ -37,16 +41,13 @@ def utc_event_time(df: DataFrame, col: str) -> Column:
     return F.from_utc_timestamp(F.col(col).cast("timestamp"), zone)
 
 
-def recommend_calls(log: DataFrame, watermark: str | None = None) -> DataFrame:
+def recommend_calls(log: DataFrame) -> DataFrame:
     """``/recommend`` rows with an event-time column ``event_ts`` (ts read as UTC).
 
-    Copies of a line share ``log_id`` and ``ts``; dropping duplicates on both
-    lets a watermark on ``event_ts`` expire the de-duplication state.
+    Copies of a line share ``log_id`` and ``ts`` and count once.
     """
     calls = (log.filter(F.col("handler") == RECOMMEND)
              .select("log_id", utc_event_time(log, "ts").alias("event_ts"), "status", "duration_s"))
-    if watermark:
-        calls = calls.withWatermark("event_ts", watermark)
     return calls.dropDuplicates(["log_id", "event_ts"])
 
 
@@ -197,7 +198,8 @@ def engagement_retention(log: DataFrame) -> DataFrame:
     marked = active.join(nxt, ["day", "user_id"], "left")
     per_day = marked.groupBy("day").agg(F.count(F.lit(1)).alias("active_users"),
                                         F.count("_back").alias("_retained"))
-    last_day = active.agg(F.max("day")).scalar()
+    # The log's last day, which may have no served user.
+    last_day = log.agg(F.max(F.to_date("ts"))).scalar()
     return per_day.select(
         "day", F.col("active_users").cast("long"),
         F.when(F.col("day") < last_day, F.col("_retained")).cast("long").alias("retained_next_day"),

@@ -6,6 +6,8 @@ The ``*_SQL`` constants state the results in DuckDB SQL for the tests.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +15,11 @@ from pyspark.sql import functions as F
 from forkline.functions.columns import parse_review_date
 from forkline.operators.feed import classify_lines, mark_repeats, merge_reviews, validation_report
 from forkline.plans.common import table
-from forkline.session import work_path
+from forkline.session import path_exists, work_path
 from forkline.sources.tables import table_path
 from forkline.streaming.feed_stream import kept_records, read_feed_stream, start_feed_ingest
 
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date"]
-VERSION_COL = "version"
 
 
 def feed_validation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,28 +46,48 @@ def ingest_review_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_feed(spark, data_dir, work_path(spark, "feed"), glob)
 
 
+def _version_path(root: str, version: int) -> str:
+    return os.path.join(root, f"version={version}")
+
+
+def table_versions(spark: SparkSession, root: str) -> tuple[int | None, int]:
+    """The newest complete version of a table, and the first number not yet used.
+
+    Spark marks a folder as complete once all its files are in place; a
+    version whose write was cut off has no mark and is passed over.
+    """
+    newest, version = None, 0
+    while path_exists(spark, _version_path(root, version)):
+        if path_exists(spark, os.path.join(_version_path(root, version), "_SUCCESS")):
+            newest = version
+        version += 1
+    return newest, version
+
+
 def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of a versioned Parquet table."""
-    allv = spark.read.parquet(root)
-    latest = allv.agg(F.max(VERSION_COL)).first()[0]
-    return allv.filter(F.col(VERSION_COL) == latest).drop(VERSION_COL)
+    """The newest complete version of a versioned Parquet table."""
+    return spark.read.parquet(_version_path(root, table_versions(spark, root)[0]))
 
 
-def commit_version(df: DataFrame, root: str, version: int) -> None:
-    """Add ``df`` as version ``version`` of the table at ``root`` (earlier versions stay readable)."""
-    df.withColumn(VERSION_COL, F.lit(version)).write.mode("append").partitionBy(VERSION_COL).parquet(root)
+def commit_version(df: DataFrame, root: str) -> None:
+    """Add ``df`` as the next version of the table at ``root``; earlier versions stay readable."""
+    df.write.parquet(_version_path(root, table_versions(df.sparkSession, root)[1]))
 
 
 def upsert_reviews(spark: SparkSession, table_root: str, records: DataFrame) -> DataFrame:
     """Merge valid feed records into the review table at ``table_root``, as a new version.
 
-    The merge is deterministic and idempotent: running it again with the same
-    records yields the same table.
+    Rows that no record touches are copied as they are. Without a record that
+    changes anything, as in a second run, no version is written.
     """
-    allv = spark.read.parquet(table_root)
-    latest = allv.agg(F.max(VERSION_COL)).first()[0]
-    merged = merge_reviews(allv.filter(F.col(VERSION_COL) == latest).drop(VERSION_COL), records)
-    commit_version(merged.select(*REVIEW_COLUMNS), table_root, latest + 1)
+    current = current_table(spark, table_root).select(*REVIEW_COLUMNS)
+    latest = merge_reviews(current.limit(0), records).select(*REVIEW_COLUMNS)
+    known = current.select(*(F.col(c).alias(f"_{c}") for c in REVIEW_COLUMNS))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in REVIEW_COLUMNS))
+    if latest.join(known, (F.col("review_id") == F.col("_review_id")) & same, "left_anti").isEmpty():
+        return current
+    kept = current.join(latest.select("review_id"), "review_id", "left_anti").select(*REVIEW_COLUMNS)
+    commit_version(kept.unionByName(latest), table_root)
     return current_table(spark, table_root)
 
 
@@ -75,7 +96,7 @@ def upsert_reviews_from_feed_job(spark: SparkSession, data_dir: str) -> DataFram
     base = work_path(spark, "reviews_table")
     reviews = table(spark, data_dir, "reviews").dropDuplicates(["review_id"]).withColumn(
         "date", parse_review_date(F.col("date")))
-    commit_version(reviews.select(*REVIEW_COLUMNS), base, 0)
+    commit_version(reviews.select(*REVIEW_COLUMNS), base)
     records = ingest_review_feed_job(spark, data_dir)
     return upsert_reviews(spark, base, records)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from forkline.operators.feed import KEPT, RECORD_COLUMNS, classify_lines, mark_repeats, validation_report
 from forkline.session import path_exists
 from forkline.sources.tables import REVIEW_FEED
-from forkline.streaming.sinks import BATCH_COL, write_batch
+from forkline.streaming.sinks import BATCH_COL, read_batches, write_batch
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -40,7 +40,8 @@ def _seen_digests(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame
     path = _kept_path(out_dir)
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).filter(F.col(BATCH_COL) < batch_id).select("line_hash")
+    kept = read_batches(spark, path, f"line_hash string, {BATCH_COL} bigint")
+    return kept.filter(F.col(BATCH_COL) < batch_id).select("line_hash")
 
 
 def process_feed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:

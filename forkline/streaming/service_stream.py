@@ -1,10 +1,10 @@
 """Continuous service metrics over the request log.
 
-The log is read as a file stream; one event-time window aggregation keeps
-its state in the checkpoint, bounded by a watermark on the request start
-time. Each trigger's updated windows are projected to the requested view
-and written to a restart-safe table sink, so a stopped job resumes where it
-left off without losing or double counting rows.
+The log is read as a file stream. A line's id and time are kept in the state
+store, so a repeated line counts once whenever it comes. Each trigger writes the
+counts of its new calls per event-time window; counts add up, so a reader sums
+them over all triggers and a call counts in its window however late it arrives.
+A trigger reads its own lines only, whatever the length of the history.
 """
 
 from __future__ import annotations
@@ -12,26 +12,18 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forkline.operators import service
 from forkline.sources.tables import REQUEST_LOG
-from forkline.streaming.sinks import batch_writer, read_latest
-
-# How late (event time) a log line may arrive and still be counted. Lines
-# reach the log up to about two hours after the request started.
-DEFAULT_WATERMARK = "3 hours"
-
-VIEWS: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str], list[str]]] = {
-    "mean_latency": (service.mean_latency, ["window_start"],
-                     ["window_start", "window_end", "n", "mean_ms"]),
-    "latency_quantiles": (service.latency_quantiles, ["window_start"],
-                          ["window_start", "window_end", "n", "p50_ms", "p95_ms", "p99_ms"]),
-    "request_rate": (service.request_rate, ["window_start", "status_class"],
-                     ["window_start", "window_end", "status_class", "n", "rate_per_s"]),
-    "error_rate": (service.error_rate, ["window_start"],
-                   ["window_start", "window_end", "rate_4xx", "rate_5xx"]),
-    "service_metrics": (service.service_metrics, ["window_start", "metric"],
-                        ["window_start", "metric", "value"]),
+from forkline.streaming.sinks import batch_writer, read_batches
+
+VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "mean_latency": service.mean_latency,
+    "latency_quantiles": service.latency_quantiles,
+    "request_rate": service.request_rate,
+    "error_rate": service.error_rate,
+    "service_metrics": service.service_metrics,
 }
 
 
@@ -46,20 +38,17 @@ def read_log_stream(spark: SparkSession, source_dir: str, file_glob: str | None
     return reader.parquet(source_dir)
 
 
-def start_metrics_stream(log_stream: DataFrame, view: str, sink_path: str, checkpoint_path: str,
-                         watermark: str = DEFAULT_WATERMARK, available_now: bool = True,
+def start_metrics_stream(log_stream: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool = True,
                          processing_time: str | None = None):
-    """Start the windowed aggregation for ``view`` writing into ``sink_path``.
+    """Start counting calls per window into ``sink_path``, from which every view can be read.
 
     Returns the running ``StreamingQuery``. ``available_now`` processes what
     is there and stops (a scheduled batch run); otherwise the query keeps
     running on ``processing_time`` triggers.
     """
-    project, _, _ = VIEWS[view]
-    agg = service.window_aggregates(service.recommend_calls(log_stream, watermark))
-    writer = (agg.writeStream.outputMode("update")
+    writer = (service.recommend_calls(log_stream).writeStream
               .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(batch_writer(sink_path, project)))
+              .foreachBatch(batch_writer(sink_path, service.window_aggregates)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -68,16 +57,15 @@ def start_metrics_stream(log_stream: DataFrame, view: str, sink_path: str, check
 
 
 def read_metrics(spark: SparkSession, view: str, sink_path: str) -> DataFrame:
-    """The current content of a metrics sink."""
-    _, keys, cols = VIEWS[view]
-    return read_latest(spark, sink_path, keys, cols)
+    """A view of all calls counted so far."""
+    parts = read_batches(spark, sink_path, service.WINDOW_COUNTS)
+    keys = ["window_start", "window_end"]
+    total = parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in parts.columns if c not in keys])
+    return VIEWS[view](total)
 
 
 def run_metrics_view(spark: SparkSession, source_dir: str, view: str, sink_path: str,
-                     checkpoint_path: str, file_glob: str | None = None,
-                     watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Process every available log file for ``view`` and return the sink's table."""
-    query = start_metrics_stream(read_log_stream(spark, source_dir, file_glob), view, sink_path,
-                                 checkpoint_path, watermark)
-    query.awaitTermination()
+                     checkpoint_path: str, file_glob: str | None = None) -> DataFrame:
+    """Process every available log file and return ``view`` of all calls counted so far."""
+    start_metrics_stream(read_log_stream(spark, source_dir, file_glob), sink_path, checkpoint_path).awaitTermination()
     return read_metrics(spark, view, sink_path)

@@ -84,7 +84,7 @@ def test_request_stream_answers_each_request_once(spark, sf_dir, tmp_path):
                      ["request_id", "rank"])
 
 
-def test_late_rows_within_the_watermark_count_once(spark, tmp_path):
+def test_late_rows_count_once(spark, tmp_path):
     import datetime as dt
 
     import pandas as pd
@@ -109,11 +109,36 @@ def test_late_rows_within_the_watermark_count_once(spark, tmp_path):
     write(first, source / "log-0.parquet")
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     run_metrics_view(spark, str(source), "mean_latency", sink, ckpt)
-    # A line an hour late (inside the 3-hour watermark), and a second copy of line 3.
-    late = rows([(100, base - dt.timedelta(hours=1), 2.0), (3, base + dt.timedelta(seconds=60), 0.4)])
+    # A line five hours late, one of an hour, and a second copy of line 3.
+    late = rows([(100, base - dt.timedelta(hours=5), 2.0), (101, base - dt.timedelta(hours=1), 1.0),
+                 (3, base + dt.timedelta(seconds=60), 0.4)])
     write(late, source / "log-1.parquet")
     got = run_metrics_view(spark, str(source), "mean_latency", sink, ckpt)
     every = spark.createDataFrame(pd.concat([first, late]).drop_duplicates(), schema=REQUEST_LOG)
     want = service.mean_latency(service.window_aggregates(service.recommend_calls(every)))
     assert_same_rows(got, want.toPandas(), ["window_start"])
-    assert got.filter(got.window_start < base - dt.timedelta(minutes=30)).count() == 4
+    assert got.filter(got.window_start < base - dt.timedelta(minutes=30)).count() == 8
+
+
+def test_streams_start_over_after_a_first_batch_that_was_cut_off(spark, sf_dir, small_dir, tmp_path):
+    out = tmp_path / "out"
+    (out / "kept" / "batch=0" / "_temporary").mkdir(parents=True)
+    glob = "review_feed.parquet"
+    got = FD.ingest_feed(spark, small_dir, str(out), glob)
+    assert_same_rows(got, duck(small_dir).execute(FD.INGEST_REVIEW_FEED_SQL).df(), ["feed_file", "line_no"])
+
+
+def test_merge_passes_over_a_version_that_was_cut_off_and_writes_nothing_twice(spark, tmp_path):
+    root = tmp_path / "reviews"
+    row = "review_id string, user_id string, business_id string, stars double, useful bigint, funny bigint, " \
+          "cool bigint, text string, date timestamp_ntz"
+    day = lambda n: __import__("datetime").datetime(2025, 1, n)
+    FD.commit_version(spark.createDataFrame([("a", "u", "b", 1.0, 0, 0, 0, "old", day(1)),
+                                             ("c", "u", "b", 2.0, 0, 0, None, None, day(1))], row), str(root))
+    (root / "version=1" / "_temporary").mkdir(parents=True)
+    feed = spark.createDataFrame([("a", "u", "b", 5.0, 0, 0, None, "new", day(2), "f", 1)],
+                                 row + ", feed_file string, line_no bigint")
+    for _ in range(2):
+        got = {r.review_id: (r.stars, r.text) for r in FD.upsert_reviews(spark, str(root), feed).collect()}
+        assert got == {"a": (5.0, "new"), "c": (2.0, None)}
+        assert FD.table_versions(spark, str(root)) == (2, 3)
