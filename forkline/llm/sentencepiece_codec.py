@@ -18,13 +18,11 @@ decodes to an empty text. Repeated rows give repeated results.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +31,8 @@ from forkline.llm.common import Memo, hex_sha256, read_documents, tokenizer_file
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
+_ONE_CHARACTER = (1,)
+_NO_IDS = np.zeros(0, np.int32)
 
 
 class PieceCodec:
@@ -63,7 +63,7 @@ class PieceCodec:
 
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            if len(piece) > 1:
+            if len(piece) > 1 and self.merged(piece) == [piece]:  # else merging never gives the piece
                 self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
         # Line ends and tabs are in no piece, so they part words as well.
@@ -71,7 +71,7 @@ class PieceCodec:
         self.words = re.compile(f"{SPACE}+[^{SPACE}{alone}]*|[{alone}]|[^{SPACE}{alone}]+" if alone
                                 else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
         self.compatible = lru_cache(1 << 18)(self._compatible)
-        self.word_ids = Memo(self._packed)
+        self.word_ids = Memo(self._packed, 1 << 18)
 
     def merged(self, text: str) -> list[str]:
         """Tokens of a short text by merging: the best-scored neighbours first, then the leftmost."""
@@ -86,34 +86,29 @@ class PieceCodec:
         return parts
 
     def _compatible(self, left: str, right: str) -> bool:
-        return self.merged(left + right) == ([left, right] if left else [right])
+        return self.merged(left + right) == [left, right]
 
     def tokens(self, word: str) -> list[str]:
         """Tokens of one word by backtracking over longest matches."""
-        lengths = defaultdict(list)
-        for end, length in self.automaton.iter(word):
-            lengths[end - length + 1].append(length)
+        lengths: dict[int, list[int]] = {}
+        for end, length in self.automaton.iter(word):  # at each start, shorter pieces come first
+            lengths.setdefault(end - length + 1, [1]).append(length)
         open_places = bytearray(b"\x01") * (len(word) + 1)
-        found: list[str] = []
-        place, choice = 0, None
+        compatible, found, last = self.compatible, [], ""
+        place, below = 0, len(word) + 1
         while place < len(word):
-            if choice is None:
-                choice = sorted(lengths.get(place, ())) or []
-                choice.insert(0, 1)
-            last = found[-1] if found else ""
-            while choice:
-                length = choice.pop()
+            for length in reversed(lengths.get(place, _ONE_CHARACTER)):
                 token = word[place:place + length]
-                if open_places[place + length] and self.compatible("", token) and (
-                        not last or self.compatible(last, token)):
+                if length < below and open_places[place + length] and (not last or compatible(last, token)):
                     found.append(token)
-                    place, choice = place + length, None
+                    last, below = token, len(word) + 1
+                    place += length
                     break
             else:
                 open_places[place] = 0
-                token = found.pop()
-                place -= len(token)
-                choice = [1, *(n for n in sorted(lengths.get(place, ())) if n < len(token))] if len(token) > 1 else []
+                below = len(found.pop())
+                place -= below
+                last = found[-1] if found else ""
         return found
 
     def _packed(self, word: str) -> bytes:
@@ -150,23 +145,22 @@ def codec(model_file: str) -> PieceCodec:
 def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with one more column: the ids of its texts, an end id last."""
 
-    @F.pandas_udf("array<int>")
-    def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = codec(model_file)
-        for texts in parts:
-            yield texts.map(encoder.encode, na_action=None)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        found = [codec(model_file).encode(t.as_py()) for t in texts]
+        ends = np.cumsum([0, *map(len, found)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, _NO_IDS])))
 
-    return docs.withColumn(ids, encode(F.coalesce(F.col(text), F.lit(""))))
+    return docs.withColumn(ids, encode(F.col(text)))
 
 
 def decoded_text(ids: Column, model_file: str) -> Column:
     """The texts that columns of ids stand for."""
 
-    @F.pandas_udf("string")
-    def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decoder = codec(model_file)
-        for rows in parts:
-            yield rows.map(decoder.decode)
+    @F.arrow_udf("string")
+    def decode(rows: pa.Array) -> pa.Array:
+        values, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
+        return pa.array([codec(model_file).decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
     return decode(ids)
 
