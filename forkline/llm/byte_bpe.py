@@ -15,6 +15,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
+from forkline.llm.common import WordTable
+
 MODEL = "byte_bpe_50k.json"
 
 # The tokenizer's own split pattern, with its letter, number and white-space
@@ -27,11 +29,7 @@ PRE_TOKENS = re.compile(
     f" ?[{_LETTERS}]+| ?[{_NUMBERS}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
     f"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 _OTHER = re.compile("[^\x00-ɏ‐-‧]")
-
-
-BLOCK_CHARS = 1 << 17
-KEPT = 1 << 20
-LONGEST_KEPT = 64
+BLOCK_CHARS = 1 << 19
 
 
 class ByteCodec:
@@ -40,8 +38,8 @@ class ByteCodec:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.packed: dict[str, bytes] = {}
         self.line_end = self._library("\n")[0]
+        self.table = WordTable(self._encode)
 
     def pre_tokens(self, text: str) -> list[str]:
         if not _OTHER.search(text):
@@ -56,34 +54,23 @@ class ByteCodec:
             yield from (part[0] for part in PRE_TOKENS.finditer(text, start))
 
     def learn(self, parts: Iterable[list[str]]) -> dict[str, bytes]:
-        """Ids, as bytes, of all pre-tokens in ``parts`` and of earlier ones as far as they are kept."""
-        new = set().union(*parts)
-        if len(self.packed) > KEPT:
-            self.packed = {}
-        new = list(new.difference(self.packed))
-        words = [part for part in new if part.lstrip(" ").isalpha()]
-        ids = dict(zip(words, self._word_ids(words)))
-        for part in new:
-            if part not in ids:
-                ids[part] = np.array(self._library(part), np.uint32).tobytes()
-        long = {part: i for part, i in ids.items() if len(part) > LONGEST_KEPT}
-        self.packed.update(ids)
-        if not long:
-            return self.packed
-        known = self.packed
-        self.packed = {part: i for part, i in known.items() if part not in long}
-        return known
+        """Ids, as bytes, of all pre-tokens in ``parts``."""
+        return self.table.ids_of(parts)
 
     def _library(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of words, encoded as lines of one text: no word holds the id of a line end."""
-        ids = np.array(self._library("\n".join(words) + "\n"), np.uint32)
-        start = 0
-        for end in np.flatnonzero(ids == self.line_end).tolist():
-            yield ids[start:end].tobytes()
-            start = end + 1
+    def _encode(self, parts: list[str]) -> list[bytes]:
+        """Ids of pre-tokens. Those with a visible character are encoded as lines of one text: a line end parts
+        them from each other, and none of them holds its id."""
+        ids = {part: np.array(self._library(part), np.uint32).tobytes() for part in parts if part.isspace()}
+        lines = [part for part in parts if part not in ids]
+        found = np.array(self._library("\n".join([*lines, ""])), np.uint32)
+        ends = np.flatnonzero(found == self.line_end) * found.itemsize
+        packed = found.tobytes()
+        starts = [0, *(ends + found.itemsize).tolist()]
+        ids.update(zip(lines, (packed[a:b] for a, b in zip(starts, ends.tolist())), strict=True))
+        return [ids[part] for part in parts]
 
     def pre_tokenized(self, texts: Iterable[str]) -> Iterator[tuple[list[str], dict[str, bytes]]]:
         """The pre-tokens of each text, with a table that has the ids of all of them."""

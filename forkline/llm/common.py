@@ -3,30 +3,39 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-class Memo(dict):
-    """Results of ``make`` by key; it starts anew once it holds ``limit`` of them.
+class WordTable:
+    """Ids of words, encoded a block at a time and kept as bytes for later blocks.
 
-    Keys over ``longest`` characters are computed each time, so that a few
-    very long words cannot fill the memory of a task.
+    A word is forgotten once some ``limit`` others were met since it last came,
+    one over ``longest`` characters at once, so a task holds a bounded table of
+    the frequent words.
     """
 
-    def __init__(self, make: Callable, limit: int = 1 << 19, longest: int = 64):
-        super().__init__()
-        self.make, self.limit, self.longest = make, limit, longest
-
-    def __missing__(self, key):
-        value = self.make(key)
-        if len(key) <= self.longest:
-            if len(self) >= self.limit:
-                self.clear()
-            self[key] = value
-        return value
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 1 << 18, longest: int = 64):
+        self.encode, self.limit, self.longest = encode, limit, longest
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def ids_of(self, block: Iterable[list[str]]) -> dict[str, bytes]:
+        """A table with all words of the lists in ``block``."""
+        words = set().union(*block)
+        recent, older = self.recent.get, self.older.get
+        table = {word: ids for word in words if (ids := recent(word) or older(word)) is not None}
+        new = list(words.difference(table))
+        table.update(zip(new, self.encode(new), strict=True))
+        self.recent.update(table)
+        for word in new:
+            if len(word) > self.longest:
+                del self.recent[word]
+        if len(self.recent) > self.limit:
+            self.older, self.recent = self.recent, {}
+        return table
 
 
 def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

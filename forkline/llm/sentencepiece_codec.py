@@ -8,8 +8,9 @@ neighbour by re-merging the two, and steps back to a shorter piece where none
 fits. A bitfield holds the places from which no segmentation succeeds, so each
 is tried once and the time stays linear in the length of the word.
 
-No piece holds a space after another character, so words are independent, and
-the ids of frequent words are kept per task.
+No piece holds a space after another character, so words are independent. The
+words of a block of texts that a task does not know yet are walked side by side,
+one step of all at a time, and the ids of frequent ones are kept.
 
 Null texts are encoded as empty ones. An empty text gives the end id alone and
 decodes to an empty text. Repeated rows give repeated results.
@@ -18,7 +19,9 @@ decodes to an empty text. Repeated rows give repeated results.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice, pairwise
 
 import ahocorasick
 import numpy as np
@@ -27,11 +30,13 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkline.llm.common import Memo, hex_sha256, read_documents, tokenizer_file
+from forkline.llm.common import WordTable, hex_sha256, read_documents, tokenizer_file
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
-_ONE_CHARACTER = (1,)
+BLOCK_CHARS = 1 << 19
+PAIR_BITS = 19
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _NO_IDS = np.zeros(0, np.int32)
 
 
@@ -46,8 +51,8 @@ class PieceCodec:
         size = range(model.vocab_size())
         special = [i for i in size if model.is_byte(i) or model.is_control(i) or model.is_unknown(i)]
         self.end = model.eos_id()
-        self.bytes = {model.id_to_piece(i): i for i in special if model.is_byte(i)}
-        self.byte_ids = [self.bytes[f"<0x{b:02X}>"] for b in range(256)]
+        in_bytes = {model.id_to_piece(i): i for i in special if model.is_byte(i)}
+        self.byte_ids = np.array([in_bytes[f"<0x{b:02X}>"] for b in range(256)], np.int32)
         normal = sorted(set(size) - set(special))
         self.ids = {model.id_to_piece(i): i for i in normal}
         self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
@@ -61,17 +66,29 @@ class PieceCodec:
         self.byte_values = np.zeros(len(size), np.uint8)
         self.byte_values[self.byte_ids] = np.arange(256)
 
+        # Only pieces that merging gives can be tokens. Each knows the next shorter one that starts alike.
+        self.pieces = {i: piece for piece, i in self.ids.items() if self.merged(piece) == [piece]}
+        tokens = {piece: i for i, piece in self.pieces.items()}
+        self.unknown = model.unk_id()
+        self.pieces[self.unknown] = "\n"
+        if any("\n" in piece for piece in tokens) or not all(c in tokens for piece in tokens for c in piece):
+            raise ValueError(f"{model_file} has pieces with line ends or with characters that are no pieces")
+        self.lengths, self.shorter = np.ones(len(size), np.int32), np.full(len(size), -1, np.int32)
+        self.characters = np.full(1 + max(ord(c) for c in tokens if len(c) == 1), self.unknown, np.int32)
         self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            if len(piece) > 1 and self.merged(piece) == [piece]:  # else merging never gives the piece
-                self.automaton.add_word(piece, len(piece))
+        for piece, i in tokens.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = i
+                continue
+            self.automaton.add_word(piece, i)
+            self.lengths[i] = len(piece)
+            self.shorter[i] = next(tokens[piece[:n]] for n in range(len(piece) - 1, 0, -1) if piece[:n] in tokens)
         self.automaton.make_automaton()
-        # Line ends and tabs are in no piece, so they part words as well.
-        alone = "".join(c for c in "\n\t\r" if not any(c in piece for piece in self.ids))
-        self.words = re.compile(f"{SPACE}+[^{SPACE}{alone}]*|[{alone}]|[^{SPACE}{alone}]+" if alone
-                                else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-        self.compatible = lru_cache(1 << 18)(self._compatible)
-        self.word_ids = Memo(self._packed, 1 << 18)
+        # Line ends, and other controls that are in no piece, part words as well.
+        alone = "".join(c for c in "\n\t\r" if c not in tokens)
+        self.words = re.compile(f"{SPACE}+[^{SPACE}{alone}]*|[{alone}]|[^{SPACE}{alone}]+")
+        self.pairs = np.full(1 << PAIR_BITS, -1, np.int64)
+        self.table = WordTable(self.encode_words)
 
     def merged(self, text: str) -> list[str]:
         """Tokens of a short text by merging: the best-scored neighbours first, then the leftmost."""
@@ -85,44 +102,93 @@ class PieceCodec:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def _compatible(self, left: str, right: str) -> bool:
-        return self.merged(left + right) == [left, right]
-
-    def tokens(self, word: str) -> list[str]:
-        """Tokens of one word by backtracking over longest matches."""
-        lengths: dict[int, list[int]] = {}
-        for end, length in self.automaton.iter(word):  # at each start, shorter pieces come first
-            lengths.setdefault(end - length + 1, [1]).append(length)
-        open_places = bytearray(b"\x01") * (len(word) + 1)
-        compatible, found, last = self.compatible, [], ""
-        place, below = 0, len(word) + 1
-        while place < len(word):
-            for length in reversed(lengths.get(place, _ONE_CHARACTER)):
-                token = word[place:place + length]
-                if length < below and open_places[place + length] and (not last or compatible(last, token)):
-                    found.append(token)
-                    last, below = token, len(word) + 1
-                    place += length
-                    break
-            else:
-                open_places[place] = 0
-                below = len(found.pop())
-                place -= below
-                last = found[-1] if found else ""
-        return found
-
-    def _packed(self, word: str) -> bytes:
-        out: list[int] = []
-        for token in self.tokens(word):
-            i = self.ids.get(token)
-            out += [self.byte_ids[b] for b in token.encode("utf-8", "replace")] if i is None else [i]
-        return np.array(out, np.int32).tobytes()
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a text, the end id last."""
-        words = self.words.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        return np.frombuffer(b"".join(map(self.word_ids.__getitem__, words))
-                             + np.int32(self.end).tobytes(), np.int32)
+    def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which neighbouring tokens come out again when the characters of both are merged anew.
+
+        Verdicts are kept in a table of fixed size, where a pair may displace another.
+        """
+        pairs = left.astype(np.int64) << 32 | right
+        slots = (pairs.view(np.uint64) * _SPREAD) >> np.uint64(64 - PAIR_BITS)
+        kept = self.pairs[slots]
+        new = np.flatnonzero(kept >> 1 != pairs)
+        if len(new):
+            distinct, where = np.unique(pairs[new], return_inverse=True)
+            verdicts = []
+            for pair in distinct.tolist():
+                tokens = [self.pieces[pair >> 32], self.pieces[pair & 0xFFFFFFFF]]
+                verdicts.append(pair << 1 | (self.merged("".join(tokens)) == tokens))
+            kept[new] = self.pairs[slots[new]] = np.array(verdicts)[where]
+        return (kept & 1).astype(bool)
+
+    def longest_matches(self, text: str) -> np.ndarray:
+        """The longest piece that starts at each character."""
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        longest = np.where(codes < len(self.characters), self.characters.take(codes, mode="clip"), self.unknown)
+        matches = chain.from_iterable(self.automaton.iter(text))  # at each start, longer pieces come later
+        while len(part := np.fromiter(islice(matches, 1 << 20), np.int32)):
+            ends, found = part[::2], part[1::2]
+            longest[ends - self.lengths[found] + 1] = found
+        return longest
+
+    def tokens(self, text: str, place: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """The token that starts at each character, or -1, for the words from ``place`` up to ``stop``.
+
+        Each step tries one token in every unfinished word. Where none is left to try, the word steps back.
+        """
+        longest = self.longest_matches(text)
+        chosen = np.full(len(text), -1, np.int32)
+        arrived = np.full(len(text), self.unknown, np.int32)  # the token that ends before each place
+        failed = np.zeros(len(text), bool)
+        token = longest[place]
+        while len(place):
+            end = place + self.lengths[token]
+            fits = self.compatible(arrived[place], token) & ~failed[end]
+            chosen[place[fits]] = arrived[end[fits]] = token[fits]
+            place, token = np.where(fits, end, place), np.where(fits, longest[end], self.shorter[token])
+            while len(stuck := np.flatnonzero(token < 0)):
+                failed[place[stuck]] = True
+                dropped = arrived[place[stuck]]
+                place[stuck] -= self.lengths[dropped]
+                chosen[place[stuck]] = -1
+                token[stuck] = self.shorter[dropped]
+            going = place < stop
+            if not going.all():
+                place, stop, token = place[going], stop[going], token[going]
+        return chosen
+
+    def encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word; all are encoded as lines of one text, since no token spans a line end."""
+        text = "\n".join([*words, ""])
+        line_ends = np.cumsum([len(word) + 1 for word in words], dtype=np.int64) - 1
+        line_starts = np.concatenate(([0], line_ends + 1))
+        chosen = self.tokens(text, line_starts[:-1], line_ends)
+        starts = np.flatnonzero(chosen >= 0)
+        ids = chosen[starts]
+        unknown = ids == self.unknown
+        in_bytes = [text[i].encode("utf-8", "replace") for i in starts[unknown].tolist()]
+        sizes = np.ones(len(ids), np.int64)
+        sizes[unknown] = list(map(len, in_bytes))
+        ends = np.concatenate(([0], np.cumsum(sizes)))[np.searchsorted(starts, line_starts)] * ids.itemsize
+        ids = np.repeat(ids, sizes)
+        ids[np.repeat(unknown, sizes)] = self.byte_ids[np.frombuffer(b"".join(in_bytes), np.uint8)]
+        packed = ids.tobytes()
+        return (packed[a:b] for a, b in pairwise(ends.tolist()))
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Ids of each text, the end id last."""
+        end, block, held = np.int32(self.end).tobytes(), [], 0
+
+        def encoded() -> Iterator[np.ndarray]:
+            table = self.table.ids_of(block)
+            return (np.frombuffer(b"".join(map(table.__getitem__, words)) + end, np.int32) for words in block)
+
+        for text in texts:
+            block.append(self.words.findall(SPACE + text.replace(" ", SPACE)) if text else [])
+            held += len(text or "")
+            if held > BLOCK_CHARS:
+                yield from encoded()
+                block, held = [], 0
+        yield from encoded()
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of ids: pieces joined, runs of byte ids read as UTF-8, the first space dropped."""
@@ -147,7 +213,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", ids: str
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        found = [codec(model_file).encode(t.as_py()) for t in texts]
+        found = list(codec(model_file).encode(t.as_py() for t in texts))
         ends = np.cumsum([0, *map(len, found)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, _NO_IDS])))
 

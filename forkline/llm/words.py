@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 _rng = np.random.default_rng(20240607)
 _BYTE_VALUES = _rng.integers(0, 1 << 64, 256, dtype=np.uint64)
