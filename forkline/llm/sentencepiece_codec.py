@@ -221,14 +221,15 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", ids: str
 
 
 def decoded_text(ids: Column, model_file: str) -> Column:
-    """The texts that columns of ids stand for."""
+    """The texts that columns of ids stand for; null ids give an empty text."""
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         values, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
         return pa.array([codec(model_file).decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
-    return decode(ids)
+    # Spark would chain the two functions and encode twice if ids went straight from one to the other.
+    return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
 
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
