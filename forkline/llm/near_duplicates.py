@@ -178,7 +178,8 @@ def with_sets(docs: DataFrame, size: int, percent: int, sketch: bool, text: str
             columns.append(pa.array(more, pa.binary()))
         return pa.StructArray.from_arrays(columns, ["n", "key", "registers", "bands" if sketch else "shingles"])
 
-    return docs.withColumn("set", build(F.col(text)))
+    # Called non-deterministic, it is not run a second time for filters on the set.
+    return docs.withColumn("set", build.asNondeterministic()(F.col(text)))
 
 
 def _confirmed_links(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:

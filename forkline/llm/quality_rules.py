@@ -136,7 +136,8 @@ def judge_documents(docs: DataFrame, text: str = "text", verdict: str = "quality
         return pa.StructArray.from_arrays([pa.concat_arrays(columns[name]) for name, _ in fields], fields=[
             pa.field(*field) for field in fields])
 
-    judged = docs.withColumn(verdict, judge(F.col(text)))
+    # Called non-deterministic, it is not run a second time for filters on the verdict.
+    judged = docs.withColumn(verdict, judge.asNondeterministic()(F.col(text)))
     of = lambda name: F.col(f"{verdict}.{name}")
     base_failed = (of("n_words") < MIN_WORDS) | (100 * of("n_repeat_words") > MAX_REPEATED * of("n_words"))
     kept = ~base_failed & (100 * of("lost_chars") <= MAX_LOST * of("word_chars"))
