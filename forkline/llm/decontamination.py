@@ -2,10 +2,11 @@
 
 Each mask of ``MASKS`` picks some words of a short stretch and ignores the others, so
 a passage is still found where words were replaced. The hashes that the masks
-give at every word of the documents are joined with those of the benchmark. A hit
-proves that the picked words are equal. All hits of a document and an item at the
-same distance are then put together: the overlap counts when at least ``NEEDED``
-words out of ``WINDOW`` in a row are proven equal.
+give at every word of the documents are joined with those of the benchmark. Each
+hit names a document, an item and the distance between their words; at that distance
+all words of the item are compared. The overlap counts when at least ``NEEDED``
+words out of ``WINDOW`` in a row are equal. The masks leave none out: whichever words
+of such a stretch differ, one of them fits somewhere on equal words only.
 
 Words are compared in lower case. Null and empty texts hold no passage. Items with
 fewer than ``NEEDED`` words are not looked for. Rows that repeat an id are told
@@ -20,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.llm.common import read_documents
-from forkline.session import materialize
+from forkline.session import materialize, materialize_table
 
-MASKS = ((0, 1, 2, 4, 7, 9, 10), (0, 1, 4, 5, 6, 8, 11))
+MASKS = ((0, 2, 3, 6, 7, 8), (0, 1, 2, 7, 9, 10))
 NEEDED = 13
 WINDOW = 16
 # Hashes of a benchmark that fit into every task (16 bytes each, with their places).
@@ -39,34 +40,51 @@ def _seeds(words: Column) -> Column:
     return F.array(*(of(number, mask) for number, mask in enumerate(MASKS)))
 
 
+def _word_hashes() -> Column:
+    words = F.filter(F.split(F.lower("text"), r"[ \t-\r]+"), lambda word: word != "")
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 def _hashed(table: DataFrame, *keys: str) -> DataFrame:
     """A row for each mask and word of the texts: the keys, ``mask``, ``place`` and ``hash``."""
-    words = F.filter(F.split(F.lower("text"), r"[ \t-\r]+"), lambda word: word != "")
-    hashed = table.select(*keys, F.transform(words, lambda word: F.xxhash64(word)).alias("_words"))
+    hashed = table.select(*keys, _word_hashes().alias("_words"))
     by_mask = hashed.select(*keys, F.posexplode(_seeds(F.col("_words"))).alias("mask", "_hashes"))
     return by_mask.select(*keys, "mask", F.posexplode("_hashes").alias("place", "hash"))
 
 
+def _equal_words(words: Column, item: Column, distance: Column) -> Column:
+    """Places in ``item`` of the words that equal those of the text and belong to a stretch with enough of them."""
+    equal = F.filter(F.sequence(F.lit(0), F.size(item) - 1), lambda i: F.get(words, i + distance) == F.get(item, i))
+
+    def in_passages(places: Column) -> Column:
+        first = F.filter(F.sequence(F.lit(0), F.size(places) - NEEDED), lambda i: F.get(
+            places, i + NEEDED - 1) - F.get(places, i) < WINDOW)
+        return F.array_distinct(F.flatten(F.transform(first, lambda i: F.slice(places, i + 1, NEEDED))))
+
+    return F.get(F.transform(F.array(equal), in_passages), F.lit(0))
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash``, ``item_id``, ``first_word`` in the text and ``n_equal`` words of each overlap."""
-    items = benchmark.select("item_id", "text").distinct()
-    seeds, seen = materialize(_hashed(items, "item_id").select(
-        "item_id", "hash", F.col("mask").alias("_mask"), F.col("place").alias("_place")),
+    items = benchmark.select("item_id", "text", F.xxhash64("text").alias("_item")).distinct()
+    seeds, seen = materialize(_hashed(items, "_item").select(
+        "_item", "hash", F.col("mask").alias("_mask"), F.col("place").alias("_place")),
         F.count(F.lit(1)).alias("n"), name="benchmark_seeds")
     if seen["n"] <= BROADCAST_HASHES:
         seeds = F.broadcast(seeds)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     hits = _hashed(texts, "doc_id", "text_hash").join(seeds, "hash").filter(F.col("mask") == F.col("_mask"))
-    offsets = F.get(F.array(*(F.array(*map(F.lit, mask)) for mask in MASKS)), F.col("mask"))
-    proven = F.array_sort(F.array_distinct(F.flatten(F.collect_set(
-        F.transform(offsets, lambda offset: offset + F.col("_place"))))))
-    found = hits.groupBy("doc_id", "text_hash", "item_id", (F.col("place") - F.col("_place")).alias("distance")).agg(
-        proven.alias("proven"))
-    close = F.exists(F.sequence(F.lit(0), F.size("proven") - NEEDED), lambda i: F.get(
-        F.col("proven"), i + NEEDED - 1) - F.get(F.col("proven"), i) < WINDOW)
-    return found.filter(F.when(F.size("proven") >= NEEDED, close).otherwise(False)).select(
-        "doc_id", "text_hash", "item_id", (F.col("distance") + F.col("proven")[0]).alias("first_word"),
-        F.size("proven").alias("n_equal"))
+    hits = materialize_table(hits.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        F.collect_set(F.struct("_item", (F.col("place") - F.col("_place")).alias("distance"))).alias("_hits")),
+        "benchmark_hits")
+    found = texts.join(hits, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))).select(
+        "doc_id", "text_hash", _word_hashes().alias("_words"), F.explode("_hits").alias("_hit"))
+    found = found.join(items.select("item_id", "_item", _word_hashes().alias("_item_words")),
+                       F.col("_hit._item") == F.col("_item"))
+    equal = _equal_words(F.col("_words"), F.col("_item_words"), F.col("_hit.distance"))
+    return found.select("doc_id", "text_hash", "item_id", "_hit.distance", equal.alias("_equal")).filter(
+        F.size("_equal") > 0).select("doc_id", "text_hash", "item_id", (F.col("distance") + F.get(
+            "_equal", F.lit(0))).alias("first_word"), F.size("_equal").alias("n_equal")).distinct()
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

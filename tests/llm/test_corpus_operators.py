@@ -5,6 +5,7 @@ Personal data, credentials and damaged texts below are invented for the tests.
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 import re
@@ -214,6 +215,18 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5, 6]
 
 
+def test_short_passages_are_found_whichever_words_were_replaced(spark):
+    """All ways to replace 3 of 16 words; a fourth one is too many."""
+    item = [f"w{i}" for i in range(16)]
+    replaced = [*itertools.combinations(range(16), 3), (1, 5, 9, 13), (0, 1, 2, 3)]
+    rows = [(n, " ".join(["before", *(f"x{i}" if i in places else w for i, w in enumerate(item)), "after"]))
+            for n, places in enumerate(replaced)]
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(rows, "doc_id bigint, text string"),
+                                               spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string"))
+    first = [next(i for i in range(16) if i not in places) + 1 for places in replaced]
+    assert sorted((r.doc_id, r.first_word, r.n_equal) for r in found.collect()) == [(n, first[n], 13) for n in range(560)]
+
+
 def test_suffix_tree_scores(spark, docs, no_docs):
     train = docs.filter("doc_id % 3 != 0")
     model, counts = suffix_tree_lm.fit_suffix_tree(train)
