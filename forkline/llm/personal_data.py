@@ -37,8 +37,8 @@ _CARD_REST = re.compile(r"(?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?i:iban)[\x20:#-]{0,3}([A-Za-z]{2}[0-9]{2}(?:\x20?[A-Za-z0-9]){11,30})")
 _LOGIN = re.compile(r"://([^\s/?#@:]+:[^\s/?#@]+)@")
-_SECRET = re.compile(r"(?i:password|passwd|secret|token|api_?key)\x20{0,3}[=:]\x20{0,3}"
-                     r"(?:\"([^\"\s]{8,200})\"|'([^'\s]{8,200})'|([A-Za-z0-9_/+-]{20,200}))")
+_SECRET = re.compile(r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20{0,3}[=:]\x20{0,3}"
+                     r"(?:\"([^\"\s]{8,})\"|'([^'\s]{8,})'|([A-Za-z0-9_/+.-]{19,}[A-Za-z0-9_/+-]))")
 
 
 def _luhn(digits: str) -> bool:

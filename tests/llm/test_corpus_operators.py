@@ -200,6 +200,15 @@ def test_personal_spans_equal_plain_patterns():
     assert personal_data.redacted(None) is None and personal_data.personal_spans("") == []
 
 
+@pytest.mark.parametrize("before, secret, after", [
+    ("token = ", "aB3_" * 250, " end"), ('secret: "', "x!9$" * 250, '"'), ("api_key='", "k#7" * 100, "'"),
+    ("Token: ", ".".join(["eyJhbGci" * 5, "c2FtcGxl" * 40, "bm90LXJlYWw"]), ". Next"),
+    ('{"user": "joe", "password": "', "made-up-1", '", "id": 5}'), ("{'api_key' : '", "made-up-2", "'}")])
+def test_secrets_are_found_whole(before, secret, after):
+    """The credentials are made up for this test."""
+    assert personal_data.redacted(before + secret + after) == f"{before}<secret>{after}"
+
+
 def test_benchmark_passages_are_found_despite_replaced_words(spark):
     item = " ".join(f"w{i}" for i in range(30))
     other = [f"v{i}" for i in range(200)]
