@@ -254,3 +254,14 @@ def test_suffix_tree_scores(spark, docs, no_docs):
         assert model.tree.probability(windows).sum() == pytest.approx(1)
     empty, none = suffix_tree_lm.fit_suffix_tree(no_docs)
     assert suffix_tree_lm.score_texts(docs.select("doc_id", "text"), empty, none).filter("score < 0").count() == docs.count()
+
+
+def test_words_count_in_the_score_whatever_share_of_the_corpus_they_make_up(docs, monkeypatch):
+    scores = []
+    for share in (0, 0.01, 1):
+        monkeypatch.setattr(suffix_tree_lm, "MIN_WORD_SHARE", share)
+        model, counts = suffix_tree_lm.fit_suffix_tree(docs)
+        rows = suffix_tree_lm.score_texts(docs.select("doc_id", "text"), model, counts).collect()
+        scores.append(sorted(r.score for r in rows))
+        assert share < 1 or not len(model.words)
+    assert scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])
