@@ -236,6 +236,16 @@ def test_short_passages_are_found_whichever_words_were_replaced(spark):
     assert sorted((r.doc_id, r.first_word, r.n_equal) for r in found.collect()) == [(n, first[n], 13) for n in range(560)]
 
 
+def test_short_items_are_found_whole(spark):
+    items = {n: " ".join(f"i{n}w{k}" for k in range(n)) for n in (4, 5, 9, 12)}
+    rows = [(n, f"before it {text.upper()} after") for n, text in items.items()]
+    rows += [(100 + n, f"before it {text[:-1]}x after") for n, text in items.items()]
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(rows, "doc_id bigint, text string"),
+                                               spark.createDataFrame(list(items.items()), "item_id bigint, text string"))
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.n_equal) for r in found.collect()) == [
+        (n, n, 2, n) for n in (5, 9, 12)]
+
+
 def test_suffix_tree_scores(spark, docs, no_docs):
     train = docs.filter("doc_id % 3 != 0")
     model, counts = suffix_tree_lm.fit_suffix_tree(train)
