@@ -19,6 +19,8 @@ _BYTE_VALUES = _rng.integers(0, 1 << 64, 256, dtype=np.uint64)
 _BYTE_STEP = np.uint64(0x9E3779B97F4A7C15)
 _WORD_STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+# In lower-cased texts: all of ASCII but digits and letters.
+IS_PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -88,6 +90,17 @@ def word_runs(block: list[bytes]) -> Runs:
     return runs(data, text_ends, IS_SPACE[data])
 
 
+def term_runs(block: list[bytes]) -> Runs:
+    """The runs of digits, letters and characters beyond ASCII in a block's lower-cased texts."""
+    data, text_ends = block_data(block)
+    return runs(data, text_ends, IS_PUNCTUATION[data])
+
+
+def term_hashes(text: str | None) -> list[int]:
+    """The hashes of one text's terms, in order."""
+    return term_runs([text_bytes(text)]).hashes.tolist()
+
+
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` consecutive words."""
     count = len(words) - size + 1
