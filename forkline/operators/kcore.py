@@ -67,7 +67,8 @@ def k_core(df: DataFrame, min_user: int = 3, min_item: int = 3, max_rounds: int
         if left == rows:
             break
         rows = left
-        if after_users.get["rows"] == left and rounds < max_rounds:
+        # Without rows left, the plan is cut short and nothing is observed.
+        if rounds < max_rounds and (left == 0 or after_users.get["rows"] == left):
             rounds += 1
             log.info("k-core round %d: %d rows left (already a core)", rounds, left)
             if report is not None:

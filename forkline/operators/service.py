@@ -148,7 +148,10 @@ def service_metrics(agg: DataFrame, seconds: float = WINDOW_SECONDS) -> DataFram
 # ------------------------------------------------------------ batch views
 
 def latency_summary(log: DataFrame) -> DataFrame:
-    """Exact p50 / p95 / p99 (ms) and calls per second of busy time per handler and deployment."""
+    """Exact p50 / p95 / p99 (ms) and calls per second of busy time per handler and deployment.
+
+    Throughput is null where all calls took no time.
+    """
     rows = (log.filter(F.col("duration_s").isNotNull())
             .select("log_id", "handler", "deployment", "duration_s").dropDuplicates(["log_id"]))
     q = exact_quantiles(rows, "duration_s", ["handler", "deployment"], QUANTILES)
@@ -156,7 +159,7 @@ def latency_summary(log: DataFrame) -> DataFrame:
     return q.join(thr, ["handler", "deployment"]).select(
         "handler", "deployment", F.col("n").cast("long"),
         *[(F.col(name) * 1000.0).alias(name) for name in QUANTILES],
-        (F.col("n") / F.col("_busy")).alias("throughput"))
+        F.try_divide("n", "_busy").alias("throughput"))
 
 
 def approx_latency_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkline.functions.columns import seeded_unit
@@ -106,15 +106,21 @@ def split_exact(df: DataFrame, holdout: float = 0.3, test_share: float = 0.5, se
     (11 rows give 7 / 2 / 2). The order comes from a seeded hash of ``key``,
     ranked with the range-partitioned global rank.
     """
-    draw = df.withColumn("_u", seeded_unit(F.col(key), seed))
-    ranked = global_rank(draw, ["_u", key], "_order")
+    draw = F.struct(seeded_unit(F.col(key), seed).alias("u"), F.col(key).alias("key"))
     total = df.count()
     h = math.ceil(total * holdout)
     n_test = math.ceil(h * test_share)
-    label = (F.when(F.col("_order") <= n_test, F.lit(TEST))
-             .when(F.col("_order") <= h, F.lit(VALIDATION))
-             .otherwise(F.lit(TRAIN)))
-    return ranked.withColumn("split", label).drop("_order", "_u")
+    # Only the keys are ranked; the rows are compared with the last key of each part.
+    ranked = global_rank(df.select(draw.alias("_draw")), ["_draw"], "_order")
+    last = {r["_order"]: r["_draw"] for r in ranked.filter(F.col("_order").isin(n_test, h)).collect()}
+
+    def up_to(position: int) -> Column:
+        if position not in last:
+            return F.lit(False)
+        return draw <= F.struct(F.lit(last[position]["u"]).alias("u"), F.lit(last[position]["key"]).alias("key"))
+
+    return df.withColumn("split", F.when(up_to(n_test), F.lit(TEST)).when(up_to(h), F.lit(VALIDATION))
+                         .otherwise(F.lit(TRAIN)))
 
 
 def split_report(kept: DataFrame, dropped: DataFrame | None = None,

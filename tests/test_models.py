@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from forkline.operators import mlp
 from forkline.operators.factorization import AlsParams
 from forkline.plans import models_train as T
 from forkline.plans import rating_network as RN
-from forkline.plans.common import rated_restaurant_reviews
+from forkline.plans.common import factor_vectors, rated_restaurant_reviews
+from forkline.plans.datasets import build_interaction_dataset
 
 
 def _rmse_of_factors(factors, rows) -> float:
@@ -55,14 +59,83 @@ def test_rating_network_laws(spark, sf_dir):
     hist, run = RN.train_rating_model(spark, sf_dir)
     rows = hist.orderBy("epoch").collect()
     assert [r.epoch for r in rows] == list(range(1, 21))
-    feats, _ = RN.rating_features(spark, sf_dir)
-    from forkline.operators import mlp
-    from forkline.operators.splits import split_exact
-    split = split_exact(feats, 0.3, 0.5, 42)
-    val = split.filter(F.col("split") == "validation")
+    feats = run["features"]
+    val = feats.filter(F.col("split") == "validation")
     var = val.agg(F.var_pop("label")).first()[0]
     assert rows[-1].val_mse < var
     assert rows[-1].val_rmse == math.sqrt(rows[-1].val_mse)
     scored = mlp.score(feats, run["weights"], keep=("review_id",))
     lo, hi = scored.agg(F.min("prediction"), F.max("prediction")).first()
     assert 0 < lo and hi < 5
+
+
+def test_mini_batches_are_full_and_hold_each_row_once():
+    rng = np.random.default_rng(1)
+    for pieces, size in (([3000, 10, 7000, 0, 1], 96), ([5], 96), ([96 * mlp.SHUFFLED_BATCHES * 2], 96), ([], 96)):
+        values = np.split(np.arange(sum(pieces), dtype=np.float32), np.cumsum(pieces)[:-1]) if pieces else []
+        batches = list(mlp.mini_batches([(v[:, None], v) for v in values], size, rng))
+        assert all(len(y) == size for _, y in batches[:-1])
+        assert all((x[:, 0] == y).all() for x, y in batches)
+        assert sorted(v for _, y in batches for v in y) == list(range(sum(pieces)))
+
+
+def test_any_cluster_trains_the_same_network(spark):
+    rng = np.random.default_rng(2)
+    rows = [(f"r{i}", rng.random(4).tolist(), float(rng.integers(1, 6))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "review_id string, features array<float>, label double")
+    params = mlp.MlpParams(epochs=2, batch_size=128, hidden1=8, hidden2=4)
+    found = []
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for cores in (2, 24):
+            spark.conf.set("spark.sql.shuffle.partitions", str(cores))
+            found.append(mlp.train(df.repartition(cores), None, 4, params, workers=3, key=("review_id",)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert all(np.array_equal(found[0][k], found[1][k]) for k in mlp.LAYERS)
+
+
+def test_a_saved_network_scores_without_training(spark, small_dir, tmp_path, monkeypatch):
+    out = str(tmp_path / "network")
+    _, run = RN.train_rating_model(spark, small_dir, out, mlp.MlpParams(epochs=2))
+    monkeypatch.setattr(mlp, "train", None)
+    report: dict = {}
+    test = run["features"].filter("split = 'test'")
+    scored = {r.review_id: r.prediction for r in RN.score_saved_network(spark, test, out, report).collect()}
+    assert scored == {r.review_id: r.prediction for r in mlp.score(test.repartition(5), run["weights"],
+                                                                   keep=("review_id",)).collect()}
+    assert report["mse"] == run["test"]["mse"]
+    again = RN.score_saved_network_job(spark, small_dir, out).collect()
+    assert {r.review_id: r.prediction for r in again} == scored
+    wider = test.withColumn("features", F.concat("features", F.array(F.lit(1.0).cast("float"))))
+    with pytest.raises(ValueError, match="features, not"):
+        RN.score_saved_network(spark, wider, out)
+    zeros = {k: np.zeros_like(w) for k, w in run["weights"].items()}
+    mlp.save_network(spark, zeros, out + "/weights")
+    assert {r.prediction for r in RN.score_saved_network(spark, test, out).collect()} == {2.5}
+
+
+def test_feature_rows_follow_the_interactions(spark, small_dir, tmp_path):
+    table, width = RN.rating_features(spark, small_dir, out_dir=str(tmp_path / "csv"))
+    rows = {r.review_id: r for r in table.collect()}
+    users, items = ({r.id: r.vector for r in side.collect()} for side in factor_vectors(spark, small_dir))
+    interactions = build_interaction_dataset(spark, small_dir).collect()
+    assert len(rows) == len(interactions)
+    for r in interactions:
+        u, i = users.get(r.user_id), items.get(r.business_id)
+        got = rows[r.review_id]
+        assert got.features == [*r.categories, *(u or [0.0] * 10), *(i or [0.0] * 10)] and len(got.features) == width
+        assert (got.label, got.n_filled) == (r.stars, 10 * (u is None) + 10 * (i is None))
+    held = math.ceil(0.3 * len(rows))
+    assert Counter(r.split for r in rows.values()) == Counter(
+        {"train": len(rows) - held, "test": math.ceil(held / 2), "validation": held // 2})
+    csv = spark.read.option("header", True).csv(str(tmp_path / "csv"))
+    assert csv.columns == ["stars", *(f"category_{i}" for i in range(width - 20)), *(f"user_vec_{i}" for i in range(10)),
+                           *(f"item_vec_{i}" for i in range(10)), "split"]
+    assert csv.count() == len(rows)
+
+
+def test_own_text_is_left_out_of_a_mean(spark):
+    df = spark.createDataFrame([([2.0, 4.0], 3, [0.0, 1.0]), ([2.0, 4.0], 1, [2.0, 4.0]), ([2.0, 4.0], 1, None)],
+                               "mean array<float>, n long, own array<float>")
+    assert [r[0] for r in df.select(RN._mean_of_others("mean", "n", "own")).collect()] == [[3.0, 5.5], None, [2.0, 4.0]]

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from forkline.functions.columns import json_object, parse_review_date
+from forkline.operators.kcore import k_core
 from forkline.operators.profile import duplicate_count
 from forkline.operators.requests import parse_requests
-from forkline.operators.service import engagement_retention
+from forkline.operators.service import engagement_retention, latency_summary
 
 
 def test_text_after_a_json_object_makes_it_invalid(spark):
@@ -49,3 +50,21 @@ def test_nobody_returns_on_a_day_without_served_users(spark):
                                  ("/recommend", 500, "u", dt.datetime(2024, 1, 2))],
                                 "handler string, status int, user_id string, ts timestamp")
     assert engagement_retention(log).first().retained_next_day == 0
+
+
+def test_a_table_without_a_core_gives_no_rows(spark):
+    once = spark.createDataFrame([(f"u{i}", "b") for i in range(9)], "user_id string, business_id string")
+    report: list[int] = []
+    kept, rounds = k_core(once, report=report)
+    assert (kept.count(), rounds, report) == (0, 2, [0, 0])
+    # Users fall in the first round, their businesses in the second.
+    chain = spark.createDataFrame([("u1", b) for b in "aab"] + [("u2", "a")] + [("u3", "b")] * 2, "user_id string, business_id string")
+    kept, rounds = k_core(chain, report=(report := []))
+    assert (kept.count(), rounds, report) == (0, 2, [0, 0])
+
+
+def test_calls_that_took_no_time_have_no_throughput(spark):
+    log = spark.createDataFrame([(1, "/docs", "canary", 0.0), (2, "/docs", "canary", 0.0)],
+                                "log_id bigint, handler string, deployment string, duration_s double")
+    row = latency_summary(log).first()
+    assert (row.n, row.p99_ms, row.throughput) == (2, 0.0, None)
