@@ -9,13 +9,15 @@ keeps a single state store however many views it serves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkline.functions.columns import status_class
 from forkline.operators.profile import exact_quantiles
+from forkline.session import materialize_table
 
 RECOMMEND = "/recommend"
+HEALTH = "/health"
 WINDOW = "60 seconds"
 SLIDE = "15 seconds"
 WINDOW_SECONDS = 60.0
@@ -162,6 +164,61 @@ def latency_summary(log: DataFrame) -> DataFrame:
         F.try_divide("n", "_busy").alias("throughput"))
 
 
+# What the service promises: share of healthy checks, latency and simultaneous calls.
+MIN_UPTIME = 99.9
+MAX_P95_MS = 50.0
+MIN_CONCURRENT = 100
+# Calls are counted slice by slice of this length.
+SLICE_MICROS = 60_000_000
+
+
+def calls_at_starts(calls: DataFrame, by: str, start: str, end: str, slice_length: int = SLICE_MICROS) -> DataFrame:
+    """``by, start`` and ``running``: how many calls run at each time a call starts, itself included.
+
+    ``start`` and ``end`` are whole numbers; a call does not run at its end any more. Starts and ends are summed up for
+    each time, and times are counted through one slice after the other. The number of calls still running when a slice
+    begins comes from the sums of the slices before, so a busy day is spread over many tasks.
+    """
+    steps = calls.select(by, F.explode(F.array(
+        F.struct(F.col(start).alias("t"), F.lit(1).alias("step"), F.lit(True).alias("starts")),
+        F.struct(F.col(end).alias("t"), F.lit(-1).alias("step"), F.lit(False).alias("starts")))).alias("e")).select(by, "e.*")
+    slot = F.floor(F.col("t") / slice_length).alias("_slice")
+    times = materialize_table(steps.groupBy(by, "t").agg(F.sum("step").alias("step"), F.bool_or("starts").alias("starts"))
+                              .withColumn("_slice", slot), "call_times")
+    before = Window.partitionBy(by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = times.groupBy(by, "_slice").agg(F.sum("step").alias("_sum")).select(
+        by, "_slice", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_carried"))
+    within = Window.partitionBy(by, "_slice").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    running = times.withColumn("_running", F.sum("step").over(within)).filter("starts").join(carried, [by, "_slice"])
+    return running.select(by, F.col("t").alias(start), (F.col("_running") + F.col("_carried")).alias("running"))
+
+
+def requirements_report(log: DataFrame) -> DataFrame:
+    """Uptime, 95th-percentile latency and largest number of simultaneous calls per day and deployment, against the limits.
+
+    A call belongs to the day it starts; calls still running from the day before count as simultaneous. Values
+    without any check or timed call are null, and so are their verdicts; the number of calls is 0 then.
+    """
+    rows = (log.filter(F.col("handler").isin(HEALTH, RECOMMEND)).dropDuplicates(["log_id"])
+            .select("ts", "deployment", "handler", "status", "duration_s").withColumn("day", F.to_date("ts")))
+    keys = ["day", "deployment"]
+    check = F.col("handler") == HEALTH
+    uptime = 100.0 * F.try_divide(F.count_if(check & (F.col("status") == 200)), F.count_if(check))
+    days = rows.groupBy(*keys).agg(uptime.alias("uptime"))
+    timed = rows.filter((F.col("handler") == RECOMMEND) & (F.col("duration_s") >= 0) & (F.col("duration_s") < float("inf")))
+    p95 = exact_quantiles(timed, "duration_s", keys, {"p95": 0.95})
+    start = F.unix_micros(utc_event_time(log, "ts"))
+    length = F.greatest(F.round(F.col("duration_s") * 1_000_000).cast("long"), F.lit(1))
+    calls = timed.select("deployment", start.alias("start"), (start + length).alias("end"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("start") / 86_400_000_000).cast("int"))
+    peaks = calls_at_starts(calls, "deployment", "start", "end").groupBy(day.alias("day"), "deployment").agg(
+        F.max("running").alias("peak"))
+    out = days.join(p95, keys, "left").join(peaks, keys, "left").select(
+        *keys, "uptime", (F.col("p95") * 1000.0).alias("p95_ms"), F.coalesce("peak", F.lit(0)).cast("long").alias("peak_concurrent"))
+    return out.select("*", (F.col("uptime") >= MIN_UPTIME).alias("uptime_ok"), (F.col("p95_ms") <= MAX_P95_MS).alias("latency_ok"),
+                      (F.col("peak_concurrent") >= MIN_CONCURRENT).alias("load_reached"))
+
+
 def approx_latency_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Daily p50 / p95 / p99 (ms) per deployment from a fixed-size quantile sketch, one pass.
 

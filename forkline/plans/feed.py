@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.functions.columns import parse_review_date
-from forkline.operators.feed import classify_lines, mark_repeats, merge_reviews, validation_report
+from forkline.operators.feed import KEPT, classify_lines, mark_repeats, merge_reviews, validation_report
 from forkline.plans.common import table
 from forkline.session import path_exists, work_path
 from forkline.sources.tables import table_path
@@ -46,6 +46,13 @@ def ingest_review_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_feed(spark, data_dir, work_path(spark, "feed"), glob)
 
 
+def latest_reviews(reviews: DataFrame, feed: DataFrame) -> DataFrame:
+    """The newest version of every review in the table ``reviews`` and the lines of ``feed``, without writing anything."""
+    known = reviews.dropDuplicates(["review_id"]).withColumn("date", parse_review_date(F.col("date")))
+    records = mark_repeats(classify_lines(feed)).filter(F.col("status") == KEPT)
+    return merge_reviews(known, records)
+
+
 def _version_path(root: str, version: int) -> str:
     return os.path.join(root, f"version={version}")
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from forkline.operators.factorization import (AlsParams, decode_factors, dense_ids, encode_ratings,
                                               evaluate_predictions, fit_als)
+from forkline.operators.fold_in import fold_in_users, with_unused_index
 from forkline.operators.splits import TRAIN, split_bernoulli, warm_start
-from forkline.plans.common import rated_restaurant_reviews
+from forkline.plans.common import factor_vectors, rated_restaurant_reviews, table
 from forkline.plans.datasets import build_interaction_dataset
 from forkline.session import materialize_table, work_path
 from forkline.sources.writers import write_factors
@@ -91,3 +92,22 @@ def train_factor_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = build_interaction_dataset(spark, data_dir).select("review_id", "user_id", "business_id", "stars")
     return train_factor_model(rows, work_path(spark, "factor_model"))
 
+
+
+def fold_in_new_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Vectors for reviewers without an exported one, from their own ratings and the exported business vectors.
+
+    With ``out_dir`` they are also written in the layout of the exported user factors, each with an unused index.
+    """
+    users, items = factor_vectors(spark, data_dir)
+    ratings = rated_restaurant_reviews(spark, data_dir)
+    found = materialize_table(fold_in_users(ratings, users, items), "new_users")
+    if out_dir:
+        numbered = with_unused_index(found, table(spark, data_dir, "user_factors"))
+        write_factors(numbered, os.path.join(out_dir, "user_factors"), "user_id", "userCol")
+    return found
+
+
+def fold_in_new_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors for new reviewers, written to the work folder as user factors."""
+    return fold_in_new_users(spark, data_dir, work_path(spark, "new_users"))

@@ -55,6 +55,11 @@ def latency_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.latency_summary(table(spark, data_dir, "request_log"))
 
 
+def service_requirements_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uptime, latency and simultaneous calls per day and deployment, checked against the service's requirements."""
+    return service.requirements_report(table(spark, data_dir, "request_log"))
+
+
 def approx_latency_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based daily latency percentiles of recommendation calls per deployment."""
     return service.approx_latency_quantiles(table(spark, data_dir, "request_log"))
@@ -168,3 +173,22 @@ SELECT deployment, n, mean, variance,
             THEN (sa + sp) * (sa + sp) / (sa * sa / (n - 1) + sp * sp / (n_p - 1)) END AS df
 FROM x
 """
+
+# Every timed call is compared with every other one of its deployment.
+SERVICE_REQUIREMENTS_REPORT_SQL = """
+WITH l AS (SELECT DISTINCT log_id, ts, deployment, handler, status, duration_s FROM request_log
+           WHERE handler IN ('/health', '/recommend')),
+t AS (SELECT deployment, ts, CAST(ts AS DATE) AS day, duration_s,
+             epoch_us(ts) + greatest(CAST(round(duration_s * 1000000) AS BIGINT), 1) AS e
+      FROM l WHERE handler = '/recommend' AND isfinite(duration_s) AND duration_s >= 0),
+c AS (SELECT a.day, a.deployment, a.ts, count(*) AS running FROM (SELECT DISTINCT day, deployment, ts FROM t) a
+      JOIN t b ON b.deployment = a.deployment AND b.ts <= a.ts AND b.e > epoch_us(a.ts) GROUP BY ALL),
+p AS (SELECT day, deployment, max(running) AS peak FROM c GROUP BY ALL),
+q AS (SELECT day, deployment, 1000 * quantile_cont(duration_s, 0.95) AS p95_ms FROM t GROUP BY ALL),
+u AS (SELECT CAST(ts AS DATE) AS day, deployment,
+             100.0 * count(*) FILTER (handler = '/health' AND status = 200) / nullif(count(*) FILTER (handler = '/health'), 0) AS uptime
+      FROM l GROUP BY ALL)
+SELECT u.day, u.deployment, u.uptime, q.p95_ms, coalesce(p.peak, 0) AS peak_concurrent,
+       u.uptime >= 99.9 AS uptime_ok, q.p95_ms <= 50 AS latency_ok, coalesce(p.peak, 0) >= 100 AS load_reached
+FROM u LEFT JOIN q USING (day, deployment) LEFT JOIN p USING (day, deployment)
+"""

@@ -60,6 +60,8 @@ STREAM_CASES = [
      ["window_start", "metric"]),
     ("latency_summary", M.latency_summary_job, M.LATENCY_SUMMARY_SQL, ["handler", "deployment"]),
     ("engagement_retention", M.engagement_retention_job, M.ENGAGEMENT_RETENTION_SQL, ["day"]),
+    ("service_requirements_report", M.service_requirements_report_job, M.SERVICE_REQUIREMENTS_REPORT_SQL,
+     ["day", "deployment"]),
     ("ab_compare", M.ab_compare_job, M.AB_COMPARE_SQL, ["deployment"]),
 ]
 
@@ -110,10 +112,12 @@ def test_retrieval_matches_sql(spark, sf_dir, name, job, sql, key):
 
 
 from forkline.plans import feed as FD
+from forkline.plans import feedback as FB
 
 FEED_CASES = [
     ("feed_validation_report", FD.feed_validation_report_job, FD.FEED_VALIDATION_REPORT_SQL, ["feed_file", "status"]),
     ("ingest_review_feed", FD.ingest_review_feed_job, FD.INGEST_REVIEW_FEED_SQL, ["feed_file", "line_no"]),
+    ("recommendation_feedback", FB.recommendation_feedback_job, FB.RECOMMENDATION_FEEDBACK_SQL, ["review_id"]),
     ("upsert_reviews_from_feed", FD.upsert_reviews_from_feed_job, FD.UPSERT_REVIEWS_FROM_FEED_SQL, ["review_id"]),
 ]
 
