@@ -235,12 +235,14 @@ def bernoulli_split_job(spark: SparkSession, data_dir: str, seed: int = 42) -> D
 
 # ------------------------------------------------------ interaction dataset
 
-def build_interaction_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              report: dict | None = None) -> DataFrame:
+def interaction_dataset(rest: DataFrame, rows: DataFrame, out_dir: str | None = None,
+                        report: dict | None = None) -> DataFrame:
     """Chronological train / validation / test splits of restaurant reviews.
 
-    Steps: restaurants; their category vocabulary; unique rated reviews of
-    restaurants; the 3-core; a 60/20/20 split per user by time; hold-out
+    ``rest`` are the restaurants (``business_id, city, categories``), ``rows`` their rated reviews, each once
+    (``review_id, user_id, business_id, stars, date``).
+
+    Steps: the category vocabulary; the 3-core; a 60/20/20 split per user by time; hold-out
     rows of businesses without training rows dropped; city and category
     vector attached last, so the wide columns never enter a shuffle.
 
@@ -250,9 +252,7 @@ def build_interaction_dataset(spark: SparkSession, data_dir: str, out_dir: str |
     widened to ``category_0..N-1``) are written too. Rows left after each
     k-core round go to the log and to ``report``.
     """
-    rest = restaurants(spark, data_dir, ("business_id", "city", "categories"))
     vocab = category_vocabulary(rest)
-    rows = rated_restaurant_reviews(spark, data_dir).withColumnRenamed("rating", "stars")
     rounds: list[int] = []
     # The vocabulary is a separate small job; it runs while the k-core rounds do.
     with ThreadPoolExecutor(max_workers=1) as pool:
@@ -275,6 +275,13 @@ def build_interaction_dataset(spark: SparkSession, data_dir: str, out_dir: str |
     return out
 
 
+def build_interaction_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              report: dict | None = None) -> DataFrame:
+    """``interaction_dataset`` over the catalogue and review tables of a folder."""
+    return interaction_dataset(restaurants(spark, data_dir, ("business_id", "city", "categories")),
+                               rated_restaurant_reviews(spark, data_dir).withColumnRenamed("rating", "stars"), out_dir, report)
+
+
 def build_interaction_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interaction dataset, with its vocabulary and split files written to the work folder."""
     return build_interaction_dataset(spark, data_dir, work_path(spark, "interactions"))

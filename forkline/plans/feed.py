@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from forkline.functions.columns import parse_review_date
 from forkline.operators.feed import KEPT, classify_lines, mark_repeats, merge_reviews, validation_report
+from forkline.operators.prepare import filter_restaurants
 from forkline.plans.common import table
-from forkline.session import path_exists, work_path
-from forkline.sources.tables import table_path
+from forkline.plans.datasets import interaction_dataset
+from forkline.session import materialize_table, path_exists, work_path
+from forkline.sources.tables import BUSINESSES, REVIEWS, read_jsonl, table_path
+from forkline.sources.writers import write_parquet
 from forkline.streaming.feed_stream import kept_records, read_feed_stream, start_feed_ingest
 
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date"]
@@ -46,11 +49,34 @@ def ingest_review_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_feed(spark, data_dir, work_path(spark, "feed"), glob)
 
 
-def latest_reviews(reviews: DataFrame, feed: DataFrame) -> DataFrame:
-    """The newest version of every review in the table ``reviews`` and the lines of ``feed``, without writing anything."""
+def latest_reviews(reviews: DataFrame, feed: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """The newest version of every review in the table ``reviews`` and the lines of ``feed``.
+
+    With ``quarantine`` the lines that are no valid new record are written there, each with its reason.
+    """
     known = reviews.dropDuplicates(["review_id"]).withColumn("date", parse_review_date(F.col("date")))
-    records = mark_repeats(classify_lines(feed)).filter(F.col("status") == KEPT)
-    return merge_reviews(known, records)
+    judged = materialize_table(mark_repeats(classify_lines(feed)), "judged_lines")
+    if quarantine:
+        write_parquet(judged.filter(F.col("status") != KEPT)
+                      .select("feed_file", "line_no", F.col("status").alias("reason"), "line"), quarantine)
+    return merge_reviews(known, judged.filter(F.col("status") == KEPT))
+
+
+def refresh_interaction_dataset(spark: SparkSession, dump_dir: str, feed: DataFrame, out_dir: str | None = None,
+                                report: dict | None = None) -> DataFrame:
+    """The interaction dataset from raw dumps and the feed of new and edited reviews.
+
+    ``dump_dir`` holds the folders ``businesses`` and ``reviews`` of JSON Lines files with the columns of those tables. Each
+    review counts in its newest version; one without stars there is left out. With ``out_dir`` the rejected feed
+    lines, the vocabulary and the splits are written; rows left after each k-core round go to ``report``.
+    """
+    rest = filter_restaurants(read_jsonl(spark, os.path.join(dump_dir, "businesses"), BUSINESSES),
+                              ("business_id", "city", "categories"))
+    reviews = latest_reviews(read_jsonl(spark, os.path.join(dump_dir, "reviews"), REVIEWS), feed,
+                             os.path.join(out_dir, "quarantine") if out_dir else None)
+    rated = (reviews.filter(F.col("stars").isNotNull()).select("review_id", "user_id", "business_id", "stars", "date")
+             .join(rest.select("business_id"), "business_id", "left_semi"))
+    return interaction_dataset(rest, materialize_table(rated, "rated_reviews"), out_dir, report)
 
 
 def _version_path(root: str, version: int) -> str:

@@ -9,16 +9,19 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.operators.factorization import (AlsParams, decode_factors, dense_ids, encode_ratings,
                                               evaluate_predictions, fit_als)
 from forkline.operators.fold_in import fold_in_users, with_unused_index
+from forkline.operators.retrieval import predict_pairs
 from forkline.operators.splits import TRAIN, split_bernoulli, warm_start
 from forkline.plans.common import factor_vectors, rated_restaurant_reviews, table
 from forkline.plans.datasets import build_interaction_dataset
+from forkline.plans.feed import commit_version, current_table
 from forkline.session import materialize_table, work_path
+from forkline.sources.factors import ITEM_SIDE, USER_SIDE
 from forkline.sources.writers import write_factors
 
 log = logging.getLogger(__name__)
@@ -94,6 +97,66 @@ def train_factor_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def tables_in_service(spark: SparkSession, service_dir: str) -> str:
+    """The folder whose factor tables the service reads at the moment."""
+    return current_table(spark, service_dir).first()["folder"]
+
+
+def put_in_service(spark: SparkSession, service_dir: str, folder: str) -> None:
+    """Let the service read the factor tables in ``folder`` from now on.
+
+    Both tables change at once, when the new entry is complete; a run that stops before leaves the old ones in service.
+    """
+    commit_version(spark.createDataFrame([(folder,)], "folder string").coalesce(1), service_dir)
+
+
+def _write_factor_tables(factors: DataFrame, out_dir: str) -> None:
+    """``user_factors`` and ``item_factors`` with original ids, in the layout of the exported tables."""
+    for kind, id_col, idx_col in (USER_SIDE, ITEM_SIDE):
+        rows = factors.filter(F.col("kind") == kind).select(F.col("id").alias(id_col), "vector")
+        write_factors(rows.join(dense_ids(rows, id_col, idx_col), id_col), os.path.join(out_dir, f"{kind}_factors"), id_col, idx_col)
+
+
+def retrain_factor_model(ratings: DataFrame, users: DataFrame, items: DataFrame, holdout_from: str, out_dir: str,
+                         service_dir: str | None = None, params: AlsParams = AlsParams()) -> DataFrame:
+    """Fit a new factor model, compare it with the one in service on later reviews, and promote it if it is better.
+
+    ``ratings`` (``user_id, business_id, stars, date``) before ``holdout_from`` train; of the others those
+    count whose user and business both models know. ``users`` and ``items`` are the vectors in service. Returns one
+    row: counts, errors and ``promoted``. The model and this record are written to ``out_dir``. A better model's
+    factor tables are written there too and, with ``service_dir``, put in service; otherwise nothing changes there.
+    """
+    spark = ratings.sparkSession
+    rows = materialize_table(ratings.select("user_id", "business_id", F.col("stars").cast("double").alias("rating"),
+                                            (F.col("date") < F.lit(holdout_from).cast("timestamp_ntz")).alias("trains")), "ratings")
+    train, later = rows.filter("trains"), rows.filter("NOT coalesce(trains, false)")
+    names = ["n_train", "n_holdout", "n_compared", "train_rmse", "candidate_rmse", "current_rmse", "promoted"]
+    result = dict.fromkeys(names) | {"n_train": train.count(), "n_holdout": later.count(), "n_compared": 0, "promoted": False}
+
+    def error(prediction: str) -> Column:
+        return F.sqrt(F.avg((F.col(prediction) - F.col("rating")) ** 2))
+
+    if result["n_train"]:
+        factors = materialize_table(fit_als_on(train, params, os.path.join(out_dir, "model")), "factors")
+        new_users, new_items = (factors.filter(F.col("kind") == kind).select("id", "vector") for kind in ("user", "item"))
+        result["train_rmse"] = predict_pairs(train, new_users, new_items).agg(error("prediction")).first()[0]
+        both = predict_pairs(later, new_users, new_items).withColumnRenamed("prediction", "candidate")
+        both = predict_pairs(both, users, items).withColumnRenamed("prediction", "current")
+        result["n_compared"], result["candidate_rmse"], result["current_rmse"] = both.agg(
+            F.count(F.lit(1)), error("candidate"), error("current")).first()
+        result["promoted"] = bool(result["n_compared"]) and result["candidate_rmse"] < result["current_rmse"]
+    run = spark.createDataFrame([tuple(result.values())], "n_train bigint, n_holdout bigint, n_compared bigint, train_rmse double, "
+                                                          "candidate_rmse double, current_rmse double, promoted boolean")
+    log.info("retrained factor model: %s", result)
+    run.select("*", *(F.lit(v).alias(k) for k, v in params.as_dict().items())).coalesce(1).write.mode("overwrite").json(
+        os.path.join(out_dir, "run"))
+    if result["promoted"]:
+        _write_factor_tables(factors, out_dir)
+        if service_dir:
+            put_in_service(spark, service_dir, out_dir)
+    return run
+
+
 def fold_in_new_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Vectors for reviewers without an exported one, from their own ratings and the exported business vectors.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", "true").csv(path)
 
 
+# Spark's defaults trim values, take a backslash for an escape and end a row at any line end.
+EXACT_CSV = {"header": "true", "quote": '"', "escape": '"', "quoteAll": "true", "multiLine": "true",
+             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": "", "nullValue": ""}
+
+
+def write_exact_csv(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with ``df`` as quoted header CSV that ``read_exact_csv`` reads back; only empty texts become null."""
+    df.write.mode("overwrite").options(**EXACT_CSV).csv(path)
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What ``write_exact_csv`` wrote, whatever commas, quotes and line ends the values hold."""
+    return spark.read.options(**EXACT_CSV).schema(schema).csv(path)
+
+
 def write_splits_csv(df: DataFrame, out_dir: str, split_col: str = "split") -> None:
     """Header CSV per split value, in ``out_dir/<split_col>=<value>/``, in one pass.
 
