@@ -43,14 +43,15 @@ def utc_event_time(df: DataFrame, col: str) -> Column:
     return F.from_utc_timestamp(F.col(col).cast("timestamp"), zone)
 
 
-def recommend_calls(log: DataFrame) -> DataFrame:
-    """``/recommend`` rows with an event-time column ``event_ts`` (ts read as UTC).
+def recommend_lines(log: DataFrame) -> DataFrame:
+    """``/recommend`` rows with an event-time column ``event_ts`` (ts read as UTC), copies included."""
+    return (log.filter(F.col("handler") == RECOMMEND)
+            .select("log_id", utc_event_time(log, "ts").alias("event_ts"), "status", "duration_s"))
 
-    Copies of a line share ``log_id`` and ``ts`` and count once.
-    """
-    calls = (log.filter(F.col("handler") == RECOMMEND)
-             .select("log_id", utc_event_time(log, "ts").alias("event_ts"), "status", "duration_s"))
-    return calls.dropDuplicates(["log_id", "event_ts"])
+
+def recommend_calls(log: DataFrame) -> DataFrame:
+    """``recommend_lines`` with each ``log_id`` once."""
+    return recommend_lines(log).dropDuplicates(["log_id"])
 
 
 def _bucket_col(bound: float) -> str:

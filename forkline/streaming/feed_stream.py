@@ -3,8 +3,8 @@
 The feed folder is read as a file stream. Every micro-batch is judged line
 by line; valid records go to the ``kept`` table, rejected lines with their
 reason to ``quarantine`` and per-file counts to ``report``. Repeats are
-found against this batch and against the digests kept by earlier batches.
-All three outputs are written per batch id, so a batch replayed after a
+found against this batch and against the digests that earlier batches kept for reviews of the same days.
+All outputs are written per batch id, so a batch replayed after a
 restart overwrites its own partial output and nothing is lost or doubled.
 """
 
@@ -15,10 +15,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkline.operators.feed import KEPT, RECORD_COLUMNS, classify_lines, mark_repeats, validation_report
-from forkline.session import path_exists
+from forkline.operators.feed import (KEPT, RECORD_COLUMNS, classify_lines, line_digest, mark_repeats,
+                                     validation_report)
 from forkline.sources.tables import REVIEW_FEED
-from forkline.streaming.sinks import BATCH_COL, read_batches, write_batch
+from forkline.streaming.seen import PERIOD, day_of, remember, seen_before
+from forkline.streaming.sinks import write_batch
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -36,22 +37,15 @@ def _kept_path(out_dir: str) -> str:
     return os.path.join(out_dir, "kept")
 
 
-def _seen_digests(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
-    path = _kept_path(out_dir)
-    if not path_exists(spark, path):
-        return None
-    kept = read_batches(spark, path, f"line_hash string, {BATCH_COL} bigint")
-    return kept.filter(F.col(BATCH_COL) < batch_id).select("line_hash")
-
-
 def process_feed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Judge one micro-batch and write its kept, quarantined and report rows."""
-    spark = batch.sparkSession
-    judged = mark_repeats(classify_lines(batch), _seen_digests(spark, out_dir, batch_id))
-    judged = judged.persist()
+    digests = os.path.join(out_dir, "digests")
+    lines = classify_lines(batch).persist()
     try:
-        write_batch(judged.filter(F.col("status") == KEPT).select(*RECORD_COLUMNS, "line_hash"),
-                    batch_id, _kept_path(out_dir))
+        valid = lines.filter(F.col("status") == KEPT).select(line_digest().alias("line_hash"), day_of("date"))
+        judged = mark_repeats(lines, seen_before(valid, batch_id, digests, "line_hash")).persist()
+        kept = judged.filter(F.col("status") == KEPT)
+        write_batch(kept.select(*RECORD_COLUMNS), batch_id, _kept_path(out_dir))
         write_batch(judged.filter(F.col("status") != KEPT)
                     .select("feed_file", "line_no", F.col("status").alias("reason"), "line"),
                     batch_id, os.path.join(out_dir, "quarantine"))
@@ -60,8 +54,10 @@ def process_feed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
             F.sum(F.when(F.col("status") == KEPT, F.col("n_lines")).otherwise(0)).alias("lines_kept"))
         write_batch(report.withColumn("lines_rejected", F.col("lines_read") - F.col("lines_kept")),
                     batch_id, os.path.join(out_dir, "report"))
-    finally:
+        remember(kept.withColumn(PERIOD, day_of("date")), batch_id, digests, "line_hash")
         judged.unpersist()
+    finally:
+        lines.unpersist()
 
 
 def start_feed_ingest(feed_stream: DataFrame, out_dir: str, checkpoint_path: str, available_now: bool = True,

@@ -1,14 +1,15 @@
 """Continuous service metrics over the request log.
 
-The log is read as a file stream. A line's id and time are kept in the state
-store, so a repeated line counts once whenever it comes. Each trigger writes the
+The log is read as a file stream. The ids of counted lines are stored by the hour of
+their calls, so a repeated line counts once whenever it comes. Each trigger writes the
 counts of its new calls per event-time window; counts add up, so a reader sums
 them over all triggers and a call counts in its window however late it arrives.
-A trigger reads its own lines only, whatever the length of the history.
+A trigger reads its own lines and the ids of their hours only, whatever the length of the history.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from forkline.operators import service
 from forkline.sources.tables import REQUEST_LOG
-from forkline.streaming.sinks import batch_writer, read_batches
+from forkline.streaming.seen import PERIOD, hour_of, new_rows, remember
+from forkline.streaming.sinks import read_batches, write_batch
 
 VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "mean_latency": service.mean_latency,
@@ -38,6 +40,18 @@ def read_log_stream(spark: SparkSession, source_dir: str, file_glob: str | None
     return reader.parquet(source_dir)
 
 
+def count_batch(lines: DataFrame, batch_id: int, sink_path: str) -> None:
+    """Write the window counts of the calls that no earlier batch counted."""
+    ids = os.path.join(sink_path, "_ids")
+    lines = lines.withColumn(PERIOD, hour_of("event_ts"))
+    calls = new_rows(lines, batch_id, ids, "log_id").persist()
+    try:
+        write_batch(service.window_aggregates(calls), batch_id, sink_path)
+        remember(calls, batch_id, ids, "log_id")
+    finally:
+        calls.unpersist()
+
+
 def start_metrics_stream(log_stream: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool = True,
                          processing_time: str | None = None):
     """Start counting calls per window into ``sink_path``, from which every view can be read.
@@ -46,9 +60,9 @@ def start_metrics_stream(log_stream: DataFrame, sink_path: str, checkpoint_path:
     is there and stops (a scheduled batch run); otherwise the query keeps
     running on ``processing_time`` triggers.
     """
-    writer = (service.recommend_calls(log_stream).writeStream
+    writer = (service.recommend_lines(log_stream).writeStream
               .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(batch_writer(sink_path, service.window_aggregates)))
+              .foreachBatch(lambda lines, batch_id: count_batch(lines, batch_id, sink_path)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -11,6 +11,7 @@ from forkline.plans import feed as FD
 from forkline.plans import monitoring as M
 from forkline.plans import retrieval as R
 from forkline.plans.common import factor_vectors
+from forkline.streaming.seen import new_rows, remember, seen_before
 from forkline.streaming.requests_stream import answers, read_request_stream, start_request_stream
 from forkline.streaming.service_stream import run_metrics_view
 
@@ -120,6 +121,21 @@ def test_late_rows_count_once(spark, tmp_path):
     assert got.filter(got.window_start < base - dt.timedelta(minutes=30)).count() == 8
 
 
+def test_a_batch_reads_the_keys_of_its_own_periods_only(spark, tmp_path):
+    path = str(tmp_path / "ids")
+    for day in range(1, 6):
+        rows = spark.createDataFrame([(100 * day + n, f"2024-11-{day:02}") for n in range(3)], "id bigint, period string")
+        assert new_rows(rows, day, path, "id").count() == 3
+        remember(rows, day, path, "id")
+        remember(rows, day, path, "id")  # as after a restart
+    # A copy of an old row, a month late, twice in its batch; and a new row of the same day.
+    late = spark.createDataFrame([(101, "2024-11-01"), (101, "2024-11-01"), (199, "2024-11-01")], "id bigint, period string")
+    assert [r.id for r in new_rows(late, 40, path, "id").collect()] == [199]
+    read = seen_before(late, 40, path, "id")
+    assert read.count() == 3 and all("period=2024-11-01" in name for name in read.inputFiles())
+    assert new_rows(late, 1, path, "id").count() == 2  # its own keys do not stop a batch that is run again
+
+
 def test_streams_start_over_after_a_first_batch_that_was_cut_off(spark, sf_dir, small_dir, tmp_path):
     out = tmp_path / "out"
     (out / "kept" / "batch=0" / "_temporary").mkdir(parents=True)
