@@ -3,7 +3,8 @@
 A byte-level BPE tokenizer first cuts a text into pre-tokens (a word with the
 space before it, a number, a run of punctuation or of white space) and encodes
 each alone. The ids of frequent pre-tokens are therefore kept per task, and the
-``tokenizers`` library is asked only for new ones.
+``tokenizers`` library is asked only for new ones. They go straight to its model, so that
+it does not cut them again.
 """
 
 from __future__ import annotations
@@ -31,6 +32,11 @@ PRE_TOKENS = re.compile(
 _OTHER = re.compile("[^\x00-ɏ‐-‧]")
 BLOCK_CHARS = 1 << 19
 
+# The model takes each byte as one character: printing ones as themselves, the others in order from U+0100 on.
+_PRINTING = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_OTHERS = [byte for byte in range(256) if byte not in _PRINTING]
+BYTE_CHARACTERS = {byte: 0x100 + n for n, byte in enumerate(_OTHERS)}
+
 
 class ByteCodec:
     """Encoder for a tokenizer file; texts that look like special tokens are plain text."""
@@ -38,7 +44,9 @@ class ByteCodec:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.line_end = self._library("\n")[0]
+        self.model = self.tokenizer.model
+        if self._encode([" a", "\n"]) != [np.array(self._library(part), np.uint32).tobytes() for part in (" a", "\n")]:
+            raise ValueError(f"{path} does more than byte-level BPE")
         self.table = WordTable(self._encode)
 
     def pre_tokens(self, text: str) -> list[str]:
@@ -61,16 +69,10 @@ class ByteCodec:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode(self, parts: list[str]) -> list[bytes]:
-        """Ids of pre-tokens. Those with a visible character are encoded as lines of one text: a line end parts
-        them from each other, and none of them holds its id."""
-        ids = {part: np.array(self._library(part), np.uint32).tobytes() for part in parts if part.isspace()}
-        lines = [part for part in parts if part not in ids]
-        found = np.array(self._library("\n".join([*lines, ""])), np.uint32)
-        ends = np.flatnonzero(found == self.line_end) * found.itemsize
-        packed = found.tobytes()
-        starts = [0, *(ends + found.itemsize).tolist()]
-        ids.update(zip(lines, (packed[a:b] for a, b in zip(starts, ends.tolist())), strict=True))
-        return [ids[part] for part in parts]
+        """Ids of pre-tokens. All are turned into the model's characters as one text, parted by a byte that UTF-8 has not."""
+        joined = b"\xff".join([part.encode() for part in parts]).decode("latin-1").translate(BYTE_CHARACTERS)
+        return [np.array([token.id for token in self.model.tokenize(part)], np.uint32).tobytes()
+                for part in joined.split("\xff")] if parts else []
 
     def pre_tokenized(self, texts: Iterable[str]) -> Iterator[tuple[list[str], dict[str, bytes]]]:
         """The pre-tokens of each text, with a table that has the ids of all of them."""

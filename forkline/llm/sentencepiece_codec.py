@@ -26,9 +26,11 @@ from itertools import chain, islice, pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from forkline.llm.common import WordTable, hex_sha256, read_documents, tokenizer_file
 
@@ -37,42 +39,61 @@ MODEL = "piece_bpe_32k.model"
 BLOCK_CHARS = 1 << 19
 PAIR_BITS = 19
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_NO_IDS = np.zeros(0, np.int32)
+# The text's name on its way through the encoder, whatever the other columns are called.
+_TEXT = "_text_to_encode"
 
 
-class PieceCodec:
-    """Encoder and decoder for a BPE model with byte fallback and no text normalisation."""
+class PieceDecoder:
+    """Decoder for a BPE model with byte fallback and no text normalisation."""
 
-    def __init__(self, model_file: str):
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        probe = f"ﬁ  {SPACE}x "
-        if model.decode(model.encode(probe)) != probe.replace(SPACE, " "):
-            raise ValueError(f"{model_file} normalises texts, which this encoder does not do")
+    def __init__(self, model: sentencepiece.SentencePieceProcessor):
         size = range(model.vocab_size())
         special = [i for i in size if model.is_byte(i) or model.is_control(i) or model.is_unknown(i)]
-        self.end = model.eos_id()
+        self.normal = sorted(set(size) - set(special))
         in_bytes = {model.id_to_piece(i): i for i in special if model.is_byte(i)}
         self.byte_ids = np.array([in_bytes[f"<0x{b:02X}>"] for b in range(256)], np.int32)
-        normal = sorted(set(size) - set(special))
-        self.ids = {model.id_to_piece(i): i for i in normal}
-        self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
-            raise ValueError(f"{model_file} has pieces that span words")
         self.surfaces = np.array([None] * len(size), object)
-        self.surfaces[normal] = [model.id_to_piece(i).replace(SPACE, " ") for i in normal]
+        self.surfaces[self.normal] = [model.id_to_piece(i).replace(SPACE, " ") for i in self.normal]
         self.surfaces[special] = ""
         self.is_byte = np.zeros(len(size), bool)
         self.is_byte[self.byte_ids] = True
         self.byte_values = np.zeros(len(size), np.uint8)
         self.byte_values[self.byte_ids] = np.arange(256)
 
+    def decode(self, ids: np.ndarray) -> str:
+        """Text of ids: pieces joined, runs of byte ids read as UTF-8, the first space dropped."""
+        pieces = self.surfaces[ids]
+        from_bytes = self.is_byte[ids]
+        if from_bytes.any():
+            edges = np.flatnonzero(np.diff(np.concatenate(([False], from_bytes, [False])).astype(np.int8)))
+            for start, stop in zip(edges[::2], edges[1::2]):
+                pieces[start] = bytes(self.byte_values[ids[start:stop]]).decode("utf-8", "replace")
+        text = "".join(pieces.tolist())
+        return text[1:] if text.startswith(" ") else text
+
+
+class PieceCodec(PieceDecoder):
+    """Encoder and decoder."""
+
+    def __init__(self, model: sentencepiece.SentencePieceProcessor):
+        super().__init__(model)
+        probe = f"ﬁ  {SPACE}x "
+        if model.decode(model.encode(probe)) != probe.replace(SPACE, " "):
+            raise ValueError("the model normalises texts, which this encoder does not do")
+        size, normal = self.surfaces, self.normal
+        self.end = model.eos_id()
+        self.ids = {model.id_to_piece(i): i for i in normal}
+        self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
+        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
+            raise ValueError("the model has pieces that span words")
+
         # Only pieces that merging gives can be tokens. Each knows the next shorter one that starts alike.
         self.pieces = {i: piece for piece, i in self.ids.items() if self.merged(piece) == [piece]}
         tokens = {piece: i for i, piece in self.pieces.items()}
         self.unknown = model.unk_id()
         self.pieces[self.unknown] = "\n"
         if any("\n" in piece for piece in tokens) or not all(c in tokens for piece in tokens for c in piece):
-            raise ValueError(f"{model_file} has pieces with line ends or with characters that are no pieces")
+            raise ValueError("the model has pieces with line ends or with characters that are no pieces")
         self.lengths, self.shorter = np.ones(len(size), np.int32), np.full(len(size), -1, np.int32)
         self.characters = np.full(1 + max(ord(c) for c in tokens if len(c) == 1), self.unknown, np.int32)
         self.automaton = ahocorasick.Automaton()
@@ -190,34 +211,52 @@ class PieceCodec:
                 block, held = [], 0
         yield from encoded()
 
-    def decode(self, ids: np.ndarray) -> str:
-        """Text of ids: pieces joined, runs of byte ids read as UTF-8, the first space dropped."""
-        pieces = self.surfaces[ids]
-        from_bytes = self.is_byte[ids]
-        if from_bytes.any():
-            edges = np.flatnonzero(np.diff(np.concatenate(([False], from_bytes, [False])).astype(np.int8)))
-            for start, stop in zip(edges[::2], edges[1::2]):
-                pieces[start] = bytes(self.byte_values[ids[start:stop]]).decode("utf-8", "replace")
-        text = "".join(pieces.tolist())
-        return text[1:] if text.startswith(" ") else text
+
+def _model(path: str) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=path)
 
 
-@lru_cache(2)
+@lru_cache(1)
 def codec(model_file: str) -> PieceCodec:
     """The codec of a model file, built once in each Python worker."""
-    return PieceCodec(model_file)
+    return PieceCodec(_model(model_file))
+
+
+@lru_cache(1)
+def decoder(model_file: str) -> PieceDecoder:
+    """The decoder alone, which needs much less memory."""
+    return PieceDecoder(_model(model_file))
+
+
+def _in_blocks(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch whose texts have about ``BLOCK_CHARS`` bytes."""
+    sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_CHARS)) + 1
+    yield from (batch.slice(a, b - a) for a, b in pairwise([0, *edges.tolist(), len(sizes)]) if a < b)
+
 
+def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids",
+                  decoded: str | None = None) -> DataFrame:
+    """``docs`` with one more column: the ids of its texts, an end id last.
 
-def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """``docs`` with one more column: the ids of its texts, an end id last."""
+    With ``decoded`` another column holds the texts that the ids stand for, made in the same pass. Columns of these
+    names are replaced.
+    """
+    kept = [c for c in docs.columns if c not in (ids, decoded)]
+    source = docs.withColumn(_TEXT, F.col(text)).select(*kept, _TEXT)
+    fields = [*source.drop(_TEXT).schema.fields, StructField(ids, ArrayType(IntegerType()))]
+    fields += [StructField(decoded, StringType())] if decoded else []
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        found = list(codec(model_file).encode(t.as_py() for t in texts))
-        ends = np.cumsum([0, *map(len, found)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, _NO_IDS])))
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = codec(model_file)
+        for rows in chain.from_iterable(_in_blocks(batch, _TEXT) for batch in batches):
+            found = list(pieces.encode(rows[_TEXT].to_pylist()))
+            ends = np.cumsum([0, *map(len, found)])
+            columns = [*(rows[c] for c in kept), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))]
+            columns += [pa.array(map(pieces.decode, found), pa.string())] if decoded else []
+            yield pa.RecordBatch.from_arrays(columns, names=[field.name for field in fields])
 
-    return docs.withColumn(ids, encode(F.col(text)))
+    return source.mapInArrow(encode, StructType(fields))
 
 
 def decoded_text(ids: Column, model_file: str) -> Column:
@@ -226,16 +265,15 @@ def decoded_text(ids: Column, model_file: str) -> Column:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         values, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
-        return pa.array([codec(model_file).decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.string())
+        return pa.array([decoder(model_file).decode(values[a:b]) for a, b in pairwise(ends)], pa.string())
 
-    # Spark would chain the two functions and encode twice if ids went straight from one to the other.
     return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
 
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digest of each document's ids and of the text decoded from them."""
     model_file = tokenizer_file(MODEL, tokenizer_dir)
-    encoded = encode_pieces(read_documents(spark, data_dir), model_file)
+    encoded = encode_pieces(read_documents(spark, data_dir), model_file, decoded="decoded")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           hex_sha256(F.concat_ws(" ", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
-                          hex_sha256(decoded_text(F.col("ids"), model_file)).alias("decoded_sha256"))
+                          hex_sha256("decoded").alias("decoded_sha256"))

@@ -74,13 +74,14 @@ def token_offsets(spark: SparkSession, path: str) -> DataFrame:
     of the total of earlier files gives every start without a global sort.
     """
     rows = materialize_table(read_token_files(spark, path).select(
-        "doc_id", F.col("_metadata.file_path").alias("file"), F.size("ids").cast("long").alias("n_tokens"),
+        "doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.size("ids").cast("long").alias("n_tokens"),
         ids_crc32("ids").alias("ids_crc32")), "token_counts")
     before = F.sum("total").over(Window.orderBy(F.asc_nulls_first("first_id"), "file")
                                  .rowsBetween(Window.unboundedPreceding, -1))
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("first_id"))
     files = files.select("file", F.coalesce(before, F.lit(0)).alias("before"))
-    earlier = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("doc_id", "ids_crc32")
+    earlier = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("block", "row")
                                      .rowsBetween(Window.unboundedPreceding, -1))
     return rows.join(files, "file").select(
         "doc_id", (F.col("before") + F.coalesce(earlier, F.lit(0))).alias("start"), "n_tokens", "ids_crc32")

@@ -15,6 +15,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyarrow import orc
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -61,11 +62,12 @@ def no_docs(docs):
 def test_piece_encoding_equals_the_library(spark, docs, no_docs):
     path = tokenizer_file(sentencepiece_codec.MODEL)
     library = sentencepiece.SentencePieceProcessor(model_file=path)
-    out = sentencepiece_codec.encode_pieces(docs, path)
+    out = sentencepiece_codec.encode_pieces(docs.withColumn("ids", F.lit("replaced")), path, decoded="text_again")
     out = out.withColumn("back", sentencepiece_codec.decoded_text(F.col("ids"), path))
+    assert out.columns == [*docs.columns, "ids", "text_again", "back"]
     for row in out.collect():
         ids = library.encode(row.text or "", add_eos=True)
-        assert (row.ids, row.back) == (ids, library.decode(ids))
+        assert (row.ids, row.text_again, row.back) == (ids, library.decode(ids), library.decode(ids))
     assert sentencepiece_codec.encode_pieces(no_docs, path).count() == 0
 
 
@@ -87,6 +89,20 @@ def test_token_files_hold_the_ids_of_the_library(spark, docs, no_docs, tmp_path)
     assert token_files.token_offsets(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_token_files_are_counted_in_the_order_they_hold(spark, tmp_path):
+    """Rows that share an id, and files that readers cut into several blocks."""
+    path = tokenizer_file(byte_bpe.MODEL)
+    rows = [(n // 5, _prose(RNG.randrange(60))) for n in range(400)]
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id bigint, text string"), str(tmp_path / "ids"), path)
+    start, want = 0, []
+    files = [orc.read_table(name).to_pylist() for name in (tmp_path / "ids").glob("*.orc")]
+    for row in sorted(filter(None, files), key=lambda part: part[0]["doc_id"]):
+        for doc in row:
+            want.append((doc["doc_id"], start, len(doc["ids"]), zlib.crc32(np.array(doc["ids"], "<u4").tobytes())))
+            start += len(doc["ids"])
+    assert sorted(map(tuple, token_files.token_offsets(spark, str(tmp_path / "ids")).collect())) == want
+
+
 def test_edited_counts_equal_a_new_encoding(spark, docs):
     codec = byte_bpe.codec(tokenizer_file(byte_bpe.MODEL))
     edits = F.when(F.col("doc_id") % 7 != 3, F.expr(
