@@ -1,8 +1,7 @@
 """Data profiling: the tables behind an exploration dashboard, over all rows.
 
 Every profile is one or two aggregation passes; none samples or truncates
-its input. Exact quantiles switch to a distributed rank when a group is too
-large to hold in one task.
+its input. Exact quantiles of a group too large to hold in one task are found by counting, without a sort.
 """
 
 from __future__ import annotations
@@ -14,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forkline.functions.columns import seeded_unit
-from forkline.operators.ranking import rank_within
+from forkline.session import materialize_table
 
 # Largest group whose values the exact ``percentile`` aggregate may hold in
-# one task; bigger groups are ranked by the range-partitioned rank.
+# one task; the quantiles of bigger groups are found by counting.
 IN_MEMORY_QUANTILE_ROWS = 2_000_000
+# Parts in which the values around a quantile are counted at a time.
+RANGE_PARTS = 4096
 
 _FLOATS = (T.FloatType, T.DoubleType)
 
@@ -180,42 +181,61 @@ def histogram(df: DataFrame, col: str, by: list[str], bins: int = 10) -> DataFra
                     F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
 
 
+def _narrowed(values: DataFrame, keys: list[str], wanted: DataFrame) -> DataFrame:
+    """``wanted`` with closer bounds ``lo`` and ``hi`` around the value at each position ``k``.
+
+    The values within each range are counted in ``RANGE_PARTS`` equal parts, its two ends apart, and the part that
+    holds the position becomes the new range. So every pass leaves fewer different values.
+    """
+    ranges = [*keys, "lo", "hi"]
+    v, lo, hi = F.col("_v"), F.col("lo"), F.col("hi")
+    inner = F.floor(F.nanvl((v - lo) / (hi - lo), F.lit(0.0)) * (RANGE_PARTS - 3)) + 1
+    part = F.when(v == lo, 0).when(v == hi, RANGE_PARTS - 1).otherwise(inner)
+    # At most two positions for each quantile of each large group.
+    inside = values.join(F.broadcast(wanted.filter(lo != hi).select(*ranges).distinct()), keys).filter((v >= lo) & (v <= hi))
+    counts = inside.groupBy(*ranges, part.alias("_part")).agg(F.count(F.lit(1)).alias("_c"), F.min(v).alias("_lo"), F.max(v).alias("_hi"))
+    before = Window.partitionBy(*ranges).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    place = F.col("k") - F.col("below")
+    closer = (wanted.filter(lo != hi).join(counts, ranges).filter((place >= F.col("_before")) & (place < F.col("_before") + F.col("_c")))
+              .select(*keys, "k", (F.col("below") + F.col("_before")).alias("below"), F.col("_lo").alias("lo"), F.col("_hi").alias("hi")))
+    return wanted.filter(lo == hi).unionByName(closer)
+
+
 def exact_quantiles(df: DataFrame, value: str, by: list[str], probs: dict[str, float],
                     max_in_memory: int = IN_MEMORY_QUANTILE_ROWS) -> DataFrame:
     """Linearly interpolated quantiles (position ``(n - 1) * p``) per group, plus ``n``.
 
     Groups of at most ``max_in_memory`` values use Spark's exact
-    ``percentile`` aggregate. Larger groups are ranked with the
-    range-partitioned rank, and only the rows at the needed positions are
-    aggregated, so no task ever holds a whole group.
+    ``percentile`` aggregate. In larger groups the values at the needed positions are found by counting within
+    ever closer bounds. Nothing is sorted, and no task ever holds a whole group.
     """
-    vals = df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    largest = (vals.groupBy(*by).agg(F.count(F.lit(1)).alias("c")).agg(F.max("c")).first()[0]) if by \
-        else vals.count()
-    if largest is None or largest <= max_in_memory:
-        aggs = [F.percentile("_v", F.lit(p)).alias(name) for name, p in probs.items()]
-        grouped = vals.groupBy(*by) if by else vals.groupBy()
-        return grouped.agg(F.count(F.lit(1)).alias("n"), *aggs)
     keys = list(by) or ["_all"]
-    if not by:
-        vals = vals.withColumn("_all", F.lit(0))
-    ranked = rank_within(vals.withColumn("_tie", F.rand(17)), keys, ["_v", "_tie"], "_rn", "n")
-    picks = []
-    for name, p in probs.items():
-        pos = (F.col("n") - 1) * F.lit(p)
-        lo, hi = F.floor(pos) + 1, F.ceil(pos) + 1
-        picks.append((name, pos, lo, hi))
-    wanted = ranked.filter(F.reduce(F.array(*[(F.col("_rn") == lo) | (F.col("_rn") == hi)
-                                              for _, _, lo, hi in picks]),
-                                    F.lit(False), lambda a, b: a | b))
-    aggs = []
-    for name, pos, lo, hi in picks:
-        v_lo = F.max(F.when(F.col("_rn") == lo, F.col("_v")))
-        v_hi = F.max(F.when(F.col("_rn") == hi, F.col("_v")))
-        frac = F.first(pos - F.floor(pos))
-        aggs.append((v_lo + (v_hi - v_lo) * frac).alias(name))
-    out = wanted.groupBy(*keys).agg(F.first("n").alias("n"), *aggs)
-    return out.drop("_all") if not by else out
+    vals = df.withColumn("_all", F.lit(0)).select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    sizes = materialize_table(vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")),
+                              "group_sizes")
+    hot = sizes.filter(F.col("n") > max_in_memory)
+    aggs = [F.percentile("_v", F.lit(p)).alias(name) for name, p in probs.items()]
+    count = F.count(F.lit(1)).alias("n")
+    if hot.isEmpty():
+        out = (vals.groupBy(*keys) if by else vals.groupBy()).agg(count, *aggs)
+        return out
+    # There is at most one large group for each max_in_memory rows.
+    small = vals.join(F.broadcast(hot.select(*keys)), keys, "left_anti").groupBy(*keys).agg(count, *aggs)
+    position = {name: (F.col("n") - 1) * F.lit(p) for name, p in probs.items()}
+    places = F.array_distinct(F.flatten(F.array(*(F.array(F.floor(x), F.ceil(x)) for x in position.values()))))
+    wanted = hot.select(*keys, F.explode(places).alias("k"), F.lit(0).cast("long").alias("below"), "lo", "hi")
+    large = vals.join(F.broadcast(hot.select(*keys)), keys, "left_semi")
+    while not wanted.filter(F.col("lo") != F.col("hi")).isEmpty():
+        wanted = materialize_table(_narrowed(large, keys, wanted), "quantile_bounds")
+    found = wanted.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("k", "lo"))).alias("_at"))
+
+    def interpolated(x: Column) -> Column:
+        low, high = F.col("_at")[F.floor(x)], F.col("_at")[F.ceil(x)]
+        return F.when(low == high, low).otherwise(low + (high - low) * (x - F.floor(x)))
+
+    exact = hot.join(found, keys).select(*keys, "n", *(interpolated(x).alias(name) for name, x in position.items()))
+    return small.unionByName(exact).select(*by, "n", *probs)
 
 
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:

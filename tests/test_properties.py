@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from forkline.operators import mlp
+from forkline.operators import mlp, profile
 from forkline.operators.profile import exact_quantiles
 from forkline.operators.ranking import global_rank, rank_within
 from forkline.operators.retrieval import blocked_top_k
@@ -213,3 +213,25 @@ def test_network_trains_through_the_averaging_tree(spark):
         assert np.all(np.isfinite(tree[k]))
     pred = mlp.forward(tree, x)
     assert np.all((pred > 0) & (pred < 5))
+
+
+def test_quantiles_of_large_groups_are_found_by_counting(spark, monkeypatch):
+    monkeypatch.setattr(profile, "RANGE_PARTS", 64)
+    rng = np.random.default_rng(6)
+    inf = float("inf")
+    groups = {"tail": np.exp(rng.normal(0, 3, 900)), "same": np.full(500, 7.0), "ties": rng.integers(0, 4, 700) * 1.0,
+              "huge": np.concatenate([rng.normal(size=300), [inf] * 20, [-inf] * 20, [1e308, -1e308]]), "few": np.array([3.0, 1.0])}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("few", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    probs = {"a": 0.0, "b": 0.25, "c": 0.5, "d": 0.999, "e": 1.0}
+    found = {r.g: r for r in exact_quantiles(df, "v", ["g"], probs, max_in_memory=10).collect()}
+    assert set(found) == set(groups)
+    for g, values in groups.items():
+        values = sorted(values)
+        assert found[g].n == len(values)
+        for name, p in probs.items():
+            at = (len(values) - 1) * p
+            low, high = values[math.floor(at)], values[math.ceil(at)]
+            assert found[g][name] == pytest.approx(low if low == high else low + (high - low) * (at - math.floor(at)), rel=1e-12)
+    one = exact_quantiles(df.filter("g = 'tail'"), "v", [], {"m": 0.5}, max_in_memory=10).collect()
+    assert [(r.n, r.m) for r in one] == [(900, pytest.approx(np.median(groups["tail"])))]
