@@ -17,7 +17,8 @@ from forkline.operators.feed import KEPT, classify_lines, mark_repeats, merge_re
 from forkline.operators.prepare import filter_restaurants
 from forkline.plans.common import table
 from forkline.plans.datasets import interaction_dataset
-from forkline.session import materialize_table, path_exists, work_path
+from forkline.session import materialize_table, work_path
+from forkline.sources.merged_table import commit_changes, commit_version, current_table
 from forkline.sources.tables import BUSINESSES, REVIEWS, read_jsonl, table_path
 from forkline.sources.writers import write_parquet
 from forkline.streaming.feed_stream import kept_records, read_feed_stream, start_feed_ingest
@@ -79,49 +80,20 @@ def refresh_interaction_dataset(spark: SparkSession, dump_dir: str, feed: DataFr
     return interaction_dataset(rest, materialize_table(rated, "rated_reviews"), out_dir, report)
 
 
-def _version_path(root: str, version: int) -> str:
-    return os.path.join(root, f"version={version}")
-
-
-def table_versions(spark: SparkSession, root: str) -> tuple[int | None, int]:
-    """The newest complete version of a table, and the first number not yet used.
-
-    Spark marks a folder as complete once all its files are in place; a
-    version whose write was cut off has no mark and is passed over.
-    """
-    newest, version = None, 0
-    while path_exists(spark, _version_path(root, version)):
-        if path_exists(spark, os.path.join(_version_path(root, version), "_SUCCESS")):
-            newest = version
-        version += 1
-    return newest, version
-
-
-def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete version of a versioned Parquet table."""
-    return spark.read.parquet(_version_path(root, table_versions(spark, root)[0]))
-
-
-def commit_version(df: DataFrame, root: str) -> None:
-    """Add ``df`` as the next version of the table at ``root``; earlier versions stay readable."""
-    df.write.parquet(_version_path(root, table_versions(df.sparkSession, root)[1]))
-
-
 def upsert_reviews(spark: SparkSession, table_root: str, records: DataFrame) -> DataFrame:
-    """Merge valid feed records into the review table at ``table_root``, as a new version.
+    """Merge valid feed records into the review table at ``table_root`` and return all of its rows.
 
-    Rows that no record touches are copied as they are. Without a record that
-    changes anything, as in a second run, no version is written.
+    Only new and changed reviews are written. Without any, as in a second run, nothing is.
     """
     current = current_table(spark, table_root).select(*REVIEW_COLUMNS)
     latest = merge_reviews(current.limit(0), records).select(*REVIEW_COLUMNS)
     known = current.select(*(F.col(c).alias(f"_{c}") for c in REVIEW_COLUMNS))
     same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in REVIEW_COLUMNS))
-    if latest.join(known, (F.col("review_id") == F.col("_review_id")) & same, "left_anti").isEmpty():
+    changed = materialize_table(latest.join(known, (F.col("review_id") == F.col("_review_id")) & same, "left_anti"), "changed_reviews")
+    if changed.isEmpty():
         return current
-    kept = current.join(latest.select("review_id"), "review_id", "left_anti").select(*REVIEW_COLUMNS)
-    commit_version(kept.unionByName(latest), table_root)
-    return current_table(spark, table_root)
+    commit_changes(changed, table_root)
+    return current_table(spark, table_root).select(*REVIEW_COLUMNS)
 
 
 def upsert_reviews_from_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,9 @@ from forkline.operators.retrieval import predict_pairs
 from forkline.operators.splits import TRAIN, split_bernoulli, warm_start
 from forkline.plans.common import factor_vectors, rated_restaurant_reviews, table
 from forkline.plans.datasets import build_interaction_dataset
-from forkline.plans.feed import commit_version, current_table
 from forkline.session import materialize_table, work_path
 from forkline.sources.factors import ITEM_SIDE, USER_SIDE
+from forkline.sources.merged_table import commit_version, current_table
 from forkline.sources.writers import write_factors
 
 log = logging.getLogger(__name__)

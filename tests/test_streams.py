@@ -11,6 +11,7 @@ from forkline.plans import feed as FD
 from forkline.plans import monitoring as M
 from forkline.plans import retrieval as R
 from forkline.plans.common import factor_vectors
+from forkline.sources import merged_table
 from forkline.streaming.seen import new_rows, remember, seen_before
 from forkline.streaming.requests_stream import answers, read_request_stream, start_request_stream
 from forkline.streaming.service_stream import run_metrics_view
@@ -157,4 +158,19 @@ def test_merge_passes_over_a_version_that_was_cut_off_and_writes_nothing_twice(s
     for _ in range(2):
         got = {r.review_id: (r.stars, r.text) for r in FD.upsert_reviews(spark, str(root), feed).collect()}
         assert got == {"a": (5.0, "new"), "c": (2.0, None)}
-        assert FD.table_versions(spark, str(root)) == (2, 3)
+        assert merged_table.table_versions(spark, str(root)) == (2, 3)
+
+
+def test_changes_are_laid_over_the_table_until_it_is_written_anew(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged_table, "CHANGES_PER_VERSION", 3)
+    root = str(tmp_path / "table")
+    rows = lambda ids, value: spark.createDataFrame([(i, value) for i in ids], "id long, value string")
+    merged_table.commit_version(rows(range(100), "old"), root)
+    want = dict.fromkeys(range(100), "old")
+    for step, ids in enumerate([[1, 2], [2, 100], [3]]):
+        merged_table.commit_changes(rows(ids, f"step {step}"), root, "id")
+        want |= dict.fromkeys(ids, f"step {step}")
+        assert {r.id: r.value for r in merged_table.current_table(spark, root, "id").collect()} == want
+        assert spark.read.parquet(f"{root}/changes={step + 1}").count() == len(ids)
+    # The third change filled the table's share; all rows are in the new version.
+    assert merged_table.table_versions(spark, root) == (4, 5) and spark.read.parquet(f"{root}/version=4").count() == 101
