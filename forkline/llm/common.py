@@ -43,6 +43,14 @@ def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return spark.read.parquet(os.path.join(data_dir, "documents.parquet")).select(*(columns or ("doc_id", "text")))
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``table`` has it."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

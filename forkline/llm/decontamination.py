@@ -21,7 +21,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkline.llm.common import read_documents
+from forkline.llm.common import free_name, read_documents
 from forkline.session import materialize, materialize_table
 
 MASKS = ((0, 2, 3, 6, 7, 8), (0, 1, 2, 7, 9, 10))
@@ -98,10 +98,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that overlap the benchmark; all columns stay."""
-    found = benchmark_overlaps(docs, benchmark).select("doc_id", "text_hash").distinct().withColumnsRenamed(
-        {"doc_id": "_id", "text_hash": "_hash"})
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id"))
-                     & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    match_id, match_hash = free_name(docs, "_id"), free_name(docs, "_hash")
+    found = benchmark_overlaps(docs, benchmark).select(
+        F.col("doc_id").alias(match_id), F.col("text_hash").alias(match_hash)).distinct()
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col(match_id))
+                     & (F.xxhash64("text") == F.col(match_hash)), "left_anti")
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkline.llm.common import read_documents
+from forkline.llm.common import free_name, read_documents
 from forkline.llm.components import component_roots
 from forkline.llm.words import blocks, mix, shingle_set, text_bytes, word_runs
 from forkline.session import materialize, materialize_table
@@ -253,13 +253,15 @@ def drop_near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCE
     """
     classes = near_duplicate_classes(docs, size, percent)
     kept = classes.filter(F.col("doc_id").eqNullSafe(F.col("component_id")) & F.col("set_key").isNotNull())
-    kept = kept.groupBy("class_key").agg(F.min(F.struct("set_key", "doc_id")).alias("_first")).select("_first")
-    keyed = with_set_keys(docs, size, key="_key")
-    found = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("_first.doc_id"))
-                       & (F.col("_key") == F.col("_first.set_key")), "left")
-    found = found.filter(F.col("_key").isNull() | F.col("_first").isNotNull())
-    row = F.coalesce("_key", F.xxhash64(*docs.columns).cast("string").cast("binary"))
-    return found.withColumn("_row", row).dropDuplicates(["_row"]).select(*docs.columns)
+    key, first, same = (free_name(docs, name) for name in ("_key", "_first", "_row"))
+    kept = kept.groupBy("class_key").agg(F.min(F.struct("set_key", "doc_id")).alias(first)).select(first)
+    keyed = with_set_keys(docs, size, key=key)
+    found = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col(f"{first}.doc_id"))
+                       & (F.col(key) == F.col(f"{first}.set_key")), "left")
+    found = found.filter(F.col(key).isNull() | F.col(first).isNotNull())
+    # As JSON, columns of any type can be compared.
+    row = F.coalesce(key, F.xxhash64(F.to_json(F.struct(*docs.columns))).cast("string").cast("binary"))
+    return found.withColumn(same, row).dropDuplicates([same]).select(*docs.columns)
 
 
 def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ Null and empty texts have no spans. Equal texts have equal spans.
 from __future__ import annotations
 
 import re
+import string
 from functools import lru_cache, reduce
 
 import ahocorasick
@@ -30,6 +31,7 @@ KINDS = ("email", "ip", "card", "phone", "iban", "login", "secret")
 SPANS_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DIGITS = re.compile(r"[0-9]+")
 _IP_REST = re.compile(r"\.([0-9]+)\.([0-9]+)\.([0-9]+)")
@@ -37,7 +39,9 @@ _CARD_REST = re.compile(r"(?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?i:iban)[\x20:#-]{0,3}([A-Za-z]{2}[0-9]{2}(?:\x20?[A-Za-z0-9]){11,30})")
 _LOGIN = re.compile(r"://([^\s/?#@:]+:[^\s/?#@]+)@")
-_SECRET = re.compile(r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20{0,3}[=:]\x20{0,3}"
+# Names go on after the cue, as in secret_access_key; a header names its scheme before the value.
+_SECRET = re.compile(r"(?i:password|passwd|secret|token|api[_-]?key|authorization)[A-Za-z0-9_-]{0,40}[\"']?"
+                     r"\x20{0,3}[=:]\x20{0,3}(?i:(?:bearer|basic)\x20+)?"
                      r"(?:\"([^\"\s]{8,})\"|'([^'\s]{8,})'|([A-Za-z0-9_/+.-]{19,}[A-Za-z0-9_/+-]))")
 
 
@@ -110,10 +114,8 @@ def _anchors() -> ahocorasick.Automaton:
     """Anchor text to the parser it calls and its length."""
     automaton = ahocorasick.Automaton()
     cues = {"@": _Finder.at, "+": _Finder.plus, "://": _Finder.login} | dict.fromkeys("0123456789", _Finder.digit)
-    words = {"iban": _Finder.iban} | dict.fromkeys(
-        ("password", "passwd", "secret", "token", "api_key", "apikey"), _Finder.secret)
-    for word, parser in words.items():
-        cues |= dict.fromkeys((word, word.upper(), word.capitalize()), parser)
+    cues |= {"iban": _Finder.iban} | dict.fromkeys(
+        ("password", "passwd", "secret", "token", "api_key", "api-key", "apikey", "authorization"), _Finder.secret)
     for cue, parser in cues.items():
         automaton.add_word(cue, (parser, len(cue) - 1))
     automaton.make_automaton()
@@ -125,7 +127,7 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int]]:
     if not text:
         return []
     finder = _Finder(text)
-    for end, (parser, before) in _anchors().iter(text):
+    for end, (parser, before) in _anchors().iter(text.translate(_LOWER)):
         parser(finder, end - before)
     return [(KINDS[kind], start, end) for kind, start, end in sorted(finder.spans)]
 

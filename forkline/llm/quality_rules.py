@@ -2,9 +2,10 @@
 
 Each line that holds a word is judged alone. It fails when it is
 
-* markup: a fifteenth or more of its characters are symbols of ``#*$%&|<>``,
+* markup: three characters or more, and a fifteenth of all, are symbols of ``#*$%&|<>``,
 * shouting: most of its letters are capitals, over four words or more,
-* navigation: three words or more, none in a sentence: no ``. , ; : ! ?`` in it,
+* navigation: three words or more without any of ``. , ; : ! ?``, parted by ``|`` or ``>`` or most of them with a
+  capital first; so verse, and sentences of scripts with other marks, pass,
 * boilerplate: it holds a licence, cookie, copyright or script notice,
 * a repeat of an earlier line of the same text.
 
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkline.llm.common import read_documents
+from forkline.llm.common import free_name, read_documents
 from forkline.llm.words import IS_SPACE, block_data, blocks, mix, runs, text_bytes, window_hashes
 
 MIN_WORDS = 50
@@ -32,6 +33,7 @@ MAX_LOST = 50
 WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
 SENTENCE_MARKS = b".,;:!?"
+SEPARATORS = b"|>"
 BOILERPLATE = (b"all rights reserved", b"cookie policy", b"creative commons", b"enable javascript",
                b"general public license", b"licensed under", b"lorem ipsum", b"privacy policy",
                b"terms of service", b"terms of use", b"use of cookies")
@@ -39,6 +41,7 @@ BOILERPLATE = (b"all rights reserved", b"cookie policy", b"creative commons", b"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lost_chars")
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _IS_MARK = np.isin(np.arange(256), list(SENTENCE_MARKS))
+_IS_SEPARATOR = np.isin(np.arange(256), list(SEPARATORS))
 _CODE = np.arange(256)
 _IS_CAPITAL = (_CODE >= 65) & (_CODE <= 90)
 _IS_SMALL = (_CODE >= 97) & (_CODE <= 122)
@@ -82,8 +85,12 @@ def judge_block(block: list[bytes]) -> tuple[dict[str, np.ndarray], list[np.ndar
     full = n_words > 0
     duplicate = np.zeros(len(full), bool)
     duplicate[full] = _repeats(mix(lines.hashes[full] + line_owner[full].astype(np.uint64)))[1]
-    capitals, small, symbols, marks = (_per_run(table[data], lines.starts, lines.ends)
-                                       for table in (_IS_CAPITAL, _IS_SMALL, _IS_SYMBOL, _IS_MARK))
+    capitals, small, symbols, marks, separators = (
+        _per_run(table[data], lines.starts, lines.ends)
+        for table in (_IS_CAPITAL, _IS_SMALL, _IS_SYMBOL, _IS_MARK, _IS_SEPARATOR))
+    begins = np.zeros(len(data), bool)
+    begins[words.starts] = _IS_CAPITAL[data[words.starts]]
+    titled = 2 * _per_run(begins, lines.starts, lines.ends) > n_words
     notice = np.zeros(len(full), bool)
     lowered = data.tobytes().lower()
     for phrase in BOILERPLATE:
@@ -92,8 +99,8 @@ def judge_block(block: list[bytes]) -> tuple[dict[str, np.ndarray], list[np.ndar
             line = np.searchsorted(lines.starts, place, "right") - 1
             notice[line] = True
             place = lowered.find(phrase, int(lines.ends[line]))
-    failed = full & (duplicate | notice | (15 * symbols >= characters) | ((n_words >= 4) & (capitals > small))
-                     | ((n_words >= 3) & (marks == 0)))
+    failed = full & (duplicate | notice | ((symbols >= 3) & (15 * symbols >= characters)) | ((n_words >= 4) & (capitals > small))
+                     | ((n_words >= 3) & (marks == 0) & ((separators > 0) | titled)))
 
     per_text = lambda where, weights=None: np.bincount(where, weights, len(block)).astype(np.int64)
     counts = {
@@ -146,10 +153,11 @@ def judge_documents(docs: DataFrame, text: str = "text", verdict: str = "quality
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """Documents that pass, without their failed lines; ``n_chars``, where there is one, follows the text."""
-    judged = judge_documents(docs, verdict="_quality", clean=True).filter("_quality.kept")
-    changed = {"text": F.col("_quality.text")}
+    verdict = free_name(docs, "_quality")
+    judged = judge_documents(docs, verdict=verdict, clean=True).filter(F.col(f"{verdict}.kept"))
+    changed = {"text": F.col(f"{verdict}.text")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.length("_quality.text").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.length(changed["text"]).cast(docs.schema["n_chars"].dataType)
     return judged.withColumns(changed).select(*docs.columns)
 
 

@@ -196,6 +196,25 @@ def test_quality_counts_and_cleaning(spark, docs, no_docs):
     assert quality_rules.clean_documents(no_docs).count() == 0
 
 
+def test_good_lines_of_any_script_pass():
+    """Sentences and menus made up for this test."""
+    good = ["वह रोज़ सुबह नदी के किनारे टहलने जाता है।", "يذهب كل صباح إلى النهر ليمشي قليلا", "the river runs beneath the wall",
+            "And nobody has heard it fall", "Save 10% now.", "We met A & B there", "他每天早上去河边散步。 然后 回家"]
+    bad = ["Home Products About Contact", "home | shop | help", "news > sport > local", "BUY *** NOW"]
+    failed = quality_rules.judge_block(["\n".join(good).encode(), "\n".join(bad).encode()])[1]
+    assert [len(lines) for lines in failed] == [0, len(bad)]
+
+
+def test_clashing_names_and_maps_pass_through_every_filter(spark):
+    text = _prose(80)
+    rows = [(1, text, {"a": 1}, 7, 8, 9), (2, text, {"a": 2}, 7, 8, 9), (3, None, {"a": 3}, 7, 8, 9), (3, None, {"a": 3}, 7, 8, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key map<string,int>, _id int, _hash int, _row int")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted((r[0], r[2]["a"], *r[3:]) for r in kept.collect()) == [(1, 1, 7, 8, 9), (3, 3, 7, 8, 9)]
+    benchmark = spark.createDataFrame([(1, text)], "item_id long, text string")
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [3, 3]
+
+
 def test_personal_spans_equal_plain_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+){3}",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -219,6 +238,8 @@ def test_personal_spans_equal_plain_patterns():
 @pytest.mark.parametrize("before, secret, after", [
     ("token = ", "aB3_" * 250, " end"), ('secret: "', "x!9$" * 250, '"'), ("api_key='", "k#7" * 100, "'"),
     ("Token: ", ".".join(["eyJhbGci" * 5, "c2FtcGxl" * 40, "bm90LXJlYWw"]), ". Next"),
+    ('apiKey: "', "made-up-3", '"'), ("aws_secret_access_key = ", "MadeUp/" * 5 + "x", ""), ('SECRET_KEY="', "made-up-4", '"'),
+    ("api-key=", "0123456789abcdefmadeup", "&x=1"), ("Authorization: Bearer ", "madeup.madeup.madeup-madeup", "\n"),
     ('{"user": "joe", "password": "', "made-up-1", '", "id": 5}'), ("{'api_key' : '", "made-up-2", "'}")])
 def test_secrets_are_found_whole(before, secret, after):
     """The credentials are made up for this test."""
