@@ -127,7 +127,10 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int]]:
     if not text:
         return []
     finder = _Finder(text)
-    for end, (parser, before) in _anchors().iter(text.translate(_LOWER)):
+    lowered = text.lower()
+    if len(lowered) != len(text):  # a few capitals turn into two characters
+        lowered = text.translate(_LOWER)
+    for end, (parser, before) in _anchors().iter(lowered):
         parser(finder, end - before)
     return [(KINDS[kind], start, end) for kind, start, end in sorted(finder.spans)]
 

@@ -239,7 +239,7 @@ def test_personal_spans_equal_plain_patterns():
     ("token = ", "aB3_" * 250, " end"), ('secret: "', "x!9$" * 250, '"'), ("api_key='", "k#7" * 100, "'"),
     ("Token: ", ".".join(["eyJhbGci" * 5, "c2FtcGxl" * 40, "bm90LXJlYWw"]), ". Next"),
     ('apiKey: "', "made-up-3", '"'), ("aws_secret_access_key = ", "MadeUp/" * 5 + "x", ""), ('SECRET_KEY="', "made-up-4", '"'),
-    ("api-key=", "0123456789abcdefmadeup", "&x=1"), ("Authorization: Bearer ", "madeup.madeup.madeup-madeup", "\n"),
+    ("İİ api-key=", "0123456789abcdefmadeup", "&x=1"), ("Authorization: Bearer ", "madeup.madeup.madeup-madeup", "\n"),
     ('{"user": "joe", "password": "', "made-up-1", '", "id": 5}'), ("{'api_key' : '", "made-up-2", "'}")])
 def test_secrets_are_found_whole(before, secret, after):
     """The credentials are made up for this test."""
