@@ -47,14 +47,6 @@ def restaurant_reviews(businesses: DataFrame, reviews: DataFrame,
     )
 
 
-def standardize(df: DataFrame, user: str = "user_id", item: str = "business_id",
-                rating: str = "stars", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Project to ``user_id, business_id, rating`` with string ids and double rating."""
-    return df.select(F.col(user).cast("string").alias("user_id"),
-                     F.col(item).cast("string").alias("business_id"),
-                     F.col(rating).cast("double").alias("rating"), *keep)
-
-
 def dedup_repeat_ratings(df: DataFrame, keys: tuple[str, ...] = ("user_id", "business_id", "stars"),
                          order: tuple[str, ...] = ("date", "review_id")) -> DataFrame:
     """Keep the first row by ``order`` for each ``keys`` combination.

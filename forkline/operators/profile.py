@@ -60,11 +60,6 @@ def first_distinct_keys(df: DataFrame, key: str, n: int) -> DataFrame:
     return candidates.distinct().orderBy(F.col(key).cast("binary")).limit(n)
 
 
-def preview(df: DataFrame, n: int = 10, order: list[str] | None = None) -> DataFrame:
-    """The first ``n`` rows in a stable order (a top-n, planned as TakeOrderedAndProject)."""
-    return df.orderBy(*(order or df.columns[:1])).limit(n)
-
-
 def missing_values(df: DataFrame) -> DataFrame:
     """Missing count (null, or NaN in float columns) and percent per column, one pass."""
     fields = df.schema.fields
