@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from forkline.operators.factorization import (AlsParams, decode_factors, dense_i
                                               evaluate_predictions, fit_als)
 from forkline.operators.fold_in import fold_in_users, with_unused_index
 from forkline.operators.retrieval import predict_pairs
-from forkline.operators.splits import TRAIN, split_bernoulli, warm_start
+from forkline.operators.splits import TEST, TRAIN, VALIDATION, split_bernoulli, warm_start
 from forkline.plans.common import factor_vectors, rated_restaurant_reviews, table
 from forkline.plans.datasets import build_interaction_dataset
 from forkline.session import materialize_table, work_path
@@ -110,7 +112,7 @@ def put_in_service(spark: SparkSession, service_dir: str, folder: str) -> None:
     commit_version(spark.createDataFrame([(folder,)], "folder string").coalesce(1), service_dir)
 
 
-def _write_factor_tables(factors: DataFrame, out_dir: str) -> None:
+def write_factor_tables(factors: DataFrame, out_dir: str) -> None:
     """``user_factors`` and ``item_factors`` with original ids, in the layout of the exported tables."""
     for kind, id_col, idx_col in (USER_SIDE, ITEM_SIDE):
         rows = factors.filter(F.col("kind") == kind).select(F.col("id").alias(id_col), "vector")
@@ -151,12 +153,67 @@ def retrain_factor_model(ratings: DataFrame, users: DataFrame, items: DataFrame,
     run.select("*", *(F.lit(v).alias(k) for k, v in params.as_dict().items())).coalesce(1).write.mode("overwrite").json(
         os.path.join(out_dir, "run"))
     if result["promoted"]:
-        _write_factor_tables(factors, out_dir)
+        write_factor_tables(factors, out_dir)
         if service_dir:
             put_in_service(spark, service_dir, out_dir)
     return run
 
 
+TUNING_GRID = tuple(AlsParams(max_iter=iterations, reg_param=reg, nonnegative=sign)
+                    for iterations in (10, 15) for reg in (0.01, 0.1) for sign in (True, False))
+TUNING_SCHEMA = ("max_iter int, reg_param double, nonnegative boolean, train_rmse double, validation_rmse double, "
+                 "chosen boolean, test_rmse double")
+
+
+def tune_factor_model(rows: DataFrame, out_dir: str | None = None, grid: tuple[AlsParams, ...] = TUNING_GRID,
+                      parallel_fits: int = 4) -> DataFrame:
+    """Fit a factor model with each setting of ``grid`` on the training rows and choose by the validation error.
+
+    ``rows`` have ``user_id, business_id, stars, split``. The test error is computed for the chosen model alone, after the
+    choice. Returns one row for each setting; without validation rows none is chosen, and without training rows there
+    are no errors. With ``out_dir`` the chosen model, its factor tables and this record are written.
+    """
+    spark = rows.sparkSession
+    ratings = materialize_table(rows.select("user_id", "business_id", F.col("stars").alias("rating"), "split"), "ratings")
+    train = ratings.filter(F.col("split") == TRAIN)
+    user_map = materialize_table(dense_ids(train, "user_id", "userCol"), "users")
+    item_map = materialize_table(dense_ids(train, "business_id", "itemCol"), "items")
+    encoded = materialize_table(encode_ratings(ratings, user_map, item_map).select("userCol", "itemCol", "rating", "split"), "encoded")
+    seen = encoded.filter(F.col("split") == TRAIN)
+
+    def errors(model: ALSModel, *splits: str) -> dict[str, float]:
+        scored = model.transform(encoded.filter(F.col("split").isin(*splits)))
+        return dict(scored.groupBy("split").agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2))).collect())
+
+    def fit(params: AlsParams) -> tuple[ALSModel, dict[str, float]]:
+        model = fit_als(seen, params)
+        return model, errors(model, TRAIN, VALIDATION)
+
+    fitted = []
+    if not seen.isEmpty():
+        with ThreadPoolExecutor(parallel_fits) as pool:
+            fitted = list(pool.map(fit, grid))
+    found = [error for _, error in fitted] or [{}] * len(grid)
+    judged = [i for i, error in enumerate(found) if VALIDATION in error]
+    best = min(judged, key=lambda i: found[i][VALIDATION], default=None)
+    test_error = errors(fitted[best][0], TEST).get(TEST) if best is not None else None
+    result = spark.createDataFrame(
+        [(p.max_iter, p.reg_param, p.nonnegative, error.get(TRAIN), error.get(VALIDATION), i == best, test_error if i == best else None)
+         for i, (p, error) in enumerate(zip(grid, found))], TUNING_SCHEMA)
+    log.info("factor models tried: %s; chosen: %s", found, None if best is None else grid[best])
+    if out_dir:
+        result.coalesce(1).write.json(os.path.join(out_dir, "run"))
+        if best is not None:
+            fitted[best][0].save(os.path.join(out_dir, "model"))
+            write_factor_tables(decode_factors(fitted[best][0], user_map, item_map), out_dir)
+    return result
+
+
+def tune_factor_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight settings of the factor model, compared on the validation split of the interaction dataset."""
+    return tune_factor_model(build_interaction_dataset(spark, data_dir), work_path(spark, "tuned_factor_model"))
+
+
 def fold_in_new_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Vectors for reviewers without an exported one, from their own ratings and the exported business vectors.
 

@@ -101,6 +101,8 @@ RETRIEVAL_CASES = [
     ("city_candidates", R.city_candidates_job, R.CITY_CANDIDATES_SQL, ["user_id", "rank"]),
     ("ranking_metrics", R.ranking_metrics_job, R.RANKING_METRICS_SQL, ["n_users"]),
     ("stream_recommendations", R.stream_recommendations_job, R.STREAM_RECOMMENDATIONS_SQL, ["request_id", "rank"]),
+    ("similar_restaurants", R.similar_restaurants_job, R.SIMILAR_RESTAURANTS_SQL, ["business_id", "rank"]),
+    ("compare_recommenders", R.compare_recommenders_job, R.COMPARE_RECOMMENDERS_SQL, ["recommender"]),
     ("predict_factor_ratings", R.predict_factor_ratings_job, R.PREDICT_FACTOR_RATINGS_SQL, ["review_id"]),
 ]
 
@@ -113,11 +115,13 @@ def test_retrieval_matches_sql(spark, sf_dir, name, job, sql, key):
 
 from forkline.plans import feed as FD
 from forkline.plans import feedback as FB
+from forkline.plans import live_ratings as LR
 
 FEED_CASES = [
     ("feed_validation_report", FD.feed_validation_report_job, FD.FEED_VALIDATION_REPORT_SQL, ["feed_file", "status"]),
     ("ingest_review_feed", FD.ingest_review_feed_job, FD.INGEST_REVIEW_FEED_SQL, ["feed_file", "line_no"]),
     ("recommendation_feedback", FB.recommendation_feedback_job, FB.RECOMMENDATION_FEEDBACK_SQL, ["review_id"]),
+    ("live_business_ratings", LR.live_business_ratings_job, LR.LIVE_BUSINESS_RATINGS_SQL, ["business_id"]),
     ("upsert_reviews_from_feed", FD.upsert_reviews_from_feed_job, FD.UPSERT_REVIEWS_FROM_FEED_SQL, ["review_id"]),
 ]
 
