@@ -285,13 +285,13 @@ def test_short_items_are_found_whole(spark):
 
 def test_suffix_tree_scores(spark, docs, no_docs):
     train = docs.filter("doc_id % 3 != 0")
-    model, counts = suffix_tree_lm.fit_suffix_tree(train)
+    model, *learned = suffix_tree_lm.fit_suffix_tree(train)
     tokens = lambda text: [*WORD.findall((text or "").encode().lower().decode()), None]
     known = Counter(t for r in train.collect() for t in tokens(r.text))
     total = sum(known.values())
     base = lambda t: math.log10((known[t] + 0.5) / (total + 0.5 * (len(known) + 1)))
     for row in suffix_tree_lm.score_texts(docs.select("doc_id", "text", F.col("text").alias("copy")), model,
-                                          counts).collect():
+                                          *learned).collect():
         found = tokens(row.copy)
         assert (row.n_tokens, row.n_known) == (len(found), sum(t in known for t in found))
         assert row.base_score == pytest.approx(sum(map(base, found))) and -1e7 < row.score < 0
@@ -299,16 +299,56 @@ def test_suffix_tree_scores(spark, docs, no_docs):
     for context in contexts:
         windows = (context << np.uint64(8)) | np.arange(256, dtype=np.uint64)
         assert model.tree.probability(windows).sum() == pytest.approx(1)
-    empty, none = suffix_tree_lm.fit_suffix_tree(no_docs)
-    assert suffix_tree_lm.score_texts(docs.select("doc_id", "text"), empty, none).filter("score < 0").count() == docs.count()
-
-
-def test_words_count_in_the_score_whatever_share_of_the_corpus_they_make_up(docs, monkeypatch):
-    scores = []
-    for share in (0, 0.01, 1):
-        monkeypatch.setattr(suffix_tree_lm, "MIN_WORD_SHARE", share)
-        model, counts = suffix_tree_lm.fit_suffix_tree(docs)
-        rows = suffix_tree_lm.score_texts(docs.select("doc_id", "text"), model, counts).collect()
-        scores.append(sorted(r.score for r in rows))
-        assert share < 1 or not len(model.words)
-    assert scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])
+    nothing = suffix_tree_lm.fit_suffix_tree(no_docs)
+    assert suffix_tree_lm.score_texts(docs.select("doc_id", "text"), *nothing).filter("score < 0").count() == docs.count()
+
+
+class PlainContexts:
+    """The words after each context of rare words, kept and smoothed one by one."""
+
+    def __init__(self, texts: list[list[str]]) -> None:
+        self.after: dict[tuple, Counter] = {}
+        for words in texts:
+            for i, word in enumerate(words):
+                for k in range(min(i, 6) + 1):
+                    self.after.setdefault(tuple(words[i - k:i]), Counter())[word] += 1
+        self.kept = {()}
+        for context in sorted(self.after, key=len):
+            if context and context[1:] in self.kept:
+                counts = self.after[context]
+                total = sum(counts.values())
+                gain = sum(n * math.log(n / total / self.expected(w, context[1:])) for w, n in counts.items())
+                if total >= 2 and gain > 3 * len(counts):
+                    self.kept.add(context)
+
+    def expected(self, word: str, context: tuple) -> float:
+        while context not in self.kept:
+            context = context[1:]
+        counts = self.after.get(context, Counter())
+        total = sum(counts.values())
+        if not context:
+            return counts[word] / max(1, total)
+        return (counts[word] + len(counts) * self.expected(word, context[1:])) / (total + len(counts))
+
+
+@pytest.mark.parametrize("share", [0, 0.002, 1])
+def test_contexts_of_rare_words_equal_a_plain_suffix_tree(docs, monkeypatch, share):
+    monkeypatch.setattr(suffix_tree_lm, "MIN_WORD_SHARE", share)
+    train = docs.filter("doc_id IS NULL OR doc_id % 4 != 0")
+    model, counts, contexts = suffix_tree_lm.fit_suffix_tree(train)
+    words = lambda text: WORD.findall((text or "").encode().lower().decode())
+    seen = Counter(w for r in train.collect() for w in words(r.text))
+    rare = lambda text: [w for w in words(text) if seen[w] < max(8, share * sum(seen.values()))]
+    plain = PlainContexts([rare(r.text) for r in train.collect()])
+    depth = max(map(len, plain.kept))
+    assert len(contexts) == depth < 6 and depth > 0
+    for context in list(plain.kept)[:20]:
+        assert sum(plain.expected(w, context) for w in plain.after[()]) == pytest.approx(1)
+    scored = suffix_tree_lm.score_texts(docs.select("doc_id", "text", F.col("text").alias("copy")), model, counts, contexts)
+    for row in scored.collect():
+        block = model.score_block([suffix_tree_lm.written_out(row.copy)])
+        found, score = rare(row.copy), block["score"][0]
+        for i, (word, spelled) in enumerate(zip(found, block["rare"]["by_tree"], strict=True)):
+            expected = plain.expected(word, tuple(found[max(0, i - 6):i]))
+            score += math.log10(model.by_spelling * expected + 10 ** spelled) - spelled
+        assert row.score == pytest.approx(score)
