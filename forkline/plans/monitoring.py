@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from forkline.operators import service
 from forkline.plans.common import table
 from forkline.session import work_path
-from forkline.sources.tables import table_path
+from forkline.sources.tables import stream_source
 from forkline.streaming.service_stream import run_metrics_view
 
 
 def _stream_view(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
     base = work_path(spark, "metrics", view)
-    glob = os.path.basename(table_path(data_dir, "request_log"))
-    return run_metrics_view(spark, data_dir, view, os.path.join(base, "sink"),
+    folder, glob = stream_source(spark, data_dir, "request_log")
+    return run_metrics_view(spark, folder, view, os.path.join(base, "sink"),
                             os.path.join(base, "checkpoint"), file_glob=glob)
 
 
