@@ -19,7 +19,7 @@ from forkline.plans.common import table
 from forkline.plans.datasets import interaction_dataset
 from forkline.session import materialize_table, work_path
 from forkline.sources.merged_table import commit_changes, commit_version, current_table
-from forkline.sources.tables import BUSINESSES, REVIEWS, read_jsonl, table_path
+from forkline.sources.tables import BUSINESSES, REVIEWS, read_jsonl, stream_source
 from forkline.sources.writers import write_parquet
 from forkline.streaming.feed_stream import kept_records, read_feed_stream, start_feed_ingest
 
@@ -46,8 +46,8 @@ def ingest_feed(spark: SparkSession, source_dir: str, out_dir: str, file_glob: s
 
 def ingest_review_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid feed records, ingested as a stream with quarantine and per-file counts."""
-    glob = os.path.basename(table_path(data_dir, "review_feed"))
-    return ingest_feed(spark, data_dir, work_path(spark, "feed"), glob)
+    folder, glob = stream_source(spark, data_dir, "review_feed")
+    return ingest_feed(spark, folder, work_path(spark, "feed"), glob)
 
 
 def latest_reviews(reviews: DataFrame, feed: DataFrame, quarantine: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from forkline.functions.columns import parse_review_date
 from forkline.plans.common import table
 from forkline.plans.feed import UPSERT_REVIEWS_FROM_FEED_SQL
 from forkline.session import work_path
-from forkline.sources.tables import table_path
+from forkline.sources.tables import stream_source
 from forkline.streaming.feed_stream import read_feed_stream
 from forkline.streaming.ratings_stream import current_ratings, start_from, start_ratings_stream
 
@@ -33,8 +33,8 @@ def live_business_ratings(spark: SparkSession, data_dir: str, feed_dir: str, out
 
 def live_business_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings of all businesses once the whole feed has streamed in."""
-    return live_business_ratings(spark, data_dir, data_dir, work_path(spark, "live_ratings"),
-                                 os.path.basename(table_path(data_dir, "review_feed")))
+    folder, glob = stream_source(spark, data_dir, "review_feed")
+    return live_business_ratings(spark, data_dir, folder, work_path(spark, "live_ratings"), glob)
 
 
 LIVE_BUSINESS_RATINGS_SQL = f"""
