@@ -71,6 +71,7 @@ def _write(folder, files: int) -> str:
 @pytest.mark.parametrize("job", [
     M.error_rate_job, FD.ingest_review_feed_job, LR.live_business_ratings_job, M.latency_quantiles_job,
     M.mean_latency_job, M.request_rate_job, M.service_metrics_stream_job, R.stream_recommendations_job,
+    FD.upsert_reviews_from_feed_job,
 ])
 def test_a_folder_of_files_streams_like_a_single_file(spark, tmp_path, job):
     single, several = (sorted(map(str, job(spark, _write(tmp_path / str(n), n)).collect())) for n in (1, 3))
