@@ -6,11 +6,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from forkline.operators import mlp, profile
+from forkline.operators import mlp, profile, retrieval
 from forkline.operators.profile import exact_quantiles
 from forkline.operators.ranking import global_rank, rank_within
 from forkline.operators.retrieval import blocked_top_k
@@ -41,6 +42,28 @@ def test_global_rank_is_a_permutation(spark):
     assert ranks == list(range(1, 501))
 
 
+def test_blocks_are_scored_in_small_pieces_and_keep_the_best():
+    rng = np.random.default_rng(3)
+    # Small whole numbers, so that many scores are equal.
+    queries, items = rng.integers(-2, 4, (300, 3)).astype(float), rng.integers(-2, 4, (2500, 3)).astype(float)
+    ks = np.where(np.arange(300) % 50, np.arange(300) % 12, 2600)
+    ids = [f"i{n:04}" for n in rng.permutation(2500)]
+    vectors = lambda rows: pa.chunked_array([pa.array(rows.tolist(), pa.list_(pa.float32()))])
+    q = pa.table({"qid": [f"q{n:03}" for n in range(300)], "vector": vectors(queries), "k": pa.array(ks, pa.int32())})
+    want = [(f"q{n:03}", *best) for n in range(300)
+            for best in sorted(zip(ids, items @ queries[n]), key=lambda x: (-x[1], x[0]))[:ks[n]]]
+    sizes = []
+
+    def other_score(a, b):
+        sizes.append(len(a) * len(b))
+        return a @ b.T
+
+    for score in (retrieval.dot_products, other_score):
+        got = retrieval._score_blocks(q, pa.table({"iid": ids, "vector": vectors(items)}), score)
+        assert list(zip(*(got[c].to_pylist() for c in ("qid", "iid", "score")))) == want
+    assert max(sizes) <= retrieval.SCORE_CHUNK_ROWS * retrieval.SCORE_CHUNK_ITEMS
+
+
 def test_blocked_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(7)
     users = [(f"u{i}", [float(x) for x in rng.integers(-2, 3, 3)]) for i in range(40)]
