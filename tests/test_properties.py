@@ -238,6 +238,22 @@ def test_network_trains_through_the_averaging_tree(spark):
     assert np.all((pred > 0) & (pred < 5))
 
 
+def test_the_driver_gets_few_sums_from_many_workers_and_the_same_network(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = [([float(v) for v in x], float(np.clip(np.rint(3 + x[0]), 1, 5))) for x in rng.normal(size=(640, 4))]
+    df = spark.createDataFrame(rows, "features array<float>, label double")
+    params, received = mlp.MlpParams(epochs=1, batch_size=512, hidden1=8, hidden2=4), []
+    average = mlp._average
+    monkeypatch.setattr(mlp, "_average", lambda got, state: received.append(len(got)) or average(got, state))
+    tree = mlp.train(df, None, 4, params, workers=70)
+    assert received == [4]
+    monkeypatch.setattr(mlp, "AVERAGE_FAN_IN", 35)
+    direct = mlp.train(df, None, 4, params, workers=70)
+    assert received == [4, 70]
+    for k in direct:
+        np.testing.assert_allclose(tree[k], direct[k], rtol=1e-5, atol=1e-7)
+
+
 def test_quantiles_of_large_groups_are_found_by_counting(spark, monkeypatch):
     monkeypatch.setattr(profile, "RANGE_PARTS", 64)
     rng = np.random.default_rng(6)
