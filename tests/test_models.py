@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -139,3 +140,19 @@ def test_own_text_is_left_out_of_a_mean(spark):
     df = spark.createDataFrame([([2.0, 4.0], 3, [0.0, 1.0]), ([2.0, 4.0], 1, [2.0, 4.0]), ([2.0, 4.0], 1, None)],
                                "mean array<float>, n long, own array<float>")
     assert [r[0] for r in df.select(RN._mean_of_others("mean", "n", "own")).collect()] == [[3.0, 5.5], None, [2.0, 4.0]]
+
+
+def test_training_rows_are_held_once():
+    size, width = 256, 200
+    full = size * mlp.SHUFFLED_BATCHES
+    pieces = ((np.full((500, width), i, np.float32), np.full(500, i, np.float32)) for i in range(30))
+    seen: dict = {}
+    tracemalloc.start()
+    for x, y in mlp.mini_batches(pieces, size, np.random.default_rng(1)):
+        assert (x == y[:, None]).all()
+        for value in y:
+            seen[value] = seen.get(value, 0) + 1
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert seen == {i: 500 for i in range(30)}
+    assert peak < 1.6 * full * width * 4
