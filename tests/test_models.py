@@ -156,3 +156,12 @@ def test_training_rows_are_held_once():
     tracemalloc.stop()
     assert seen == {i: 500 for i in range(30)}
     assert peak < 1.6 * full * width * 4
+
+
+def test_a_prediction_does_not_depend_on_the_rows_beside_it():
+    rng = np.random.default_rng(3)
+    weights, x = mlp.init_weights(54, mlp.MlpParams()), rng.normal(size=(5003, 54)).astype(np.float32)
+    some = rng.permutation(len(x))[:1777]
+    everything = mlp.forward_in_blocks(weights, x)
+    assert (everything[some] == mlp.forward_in_blocks(weights, x[some])).all()
+    assert np.allclose(everything, mlp.forward(weights, x), rtol=1e-5)
