@@ -64,6 +64,35 @@ def test_blocks_are_scored_in_small_pieces_and_keep_the_best():
     assert max(sizes) <= retrieval.SCORE_CHUNK_ROWS * retrieval.SCORE_CHUNK_ITEMS
 
 
+def test_similar_queries_pass_over_items_that_cannot_be_among_the_best(monkeypatch):
+    monkeypatch.setattr(retrieval, "SIMILAR_ROWS", 16)
+    rng = np.random.default_rng(5)
+    vectors = lambda rows: pa.chunked_array([pa.array(rows.tolist(), pa.list_(pa.float32()))])
+    q = pa.table({"qid": [f"q{n:04}" for n in range(4000)], "vector": vectors(rng.normal(size=(4000, 2))),
+                  "k": pa.array(np.where(np.arange(4000) % 100, 10, 300), pa.int32())})
+    items = pa.table({"iid": [f"i{n:04}" for n in range(6000)], "vector": vectors(rng.normal(size=(6000, 2)))})
+    scored = []
+
+    def cubes(a, b):
+        scored.append(len(a) * len(b))
+        return (a @ b.T) ** 3
+
+    want = retrieval._score_blocks(q, items, cubes)
+    scored.clear()
+    got = retrieval._score_blocks(q, items, cubes, directions=lambda vectors: vectors)
+    assert got.equals(want)
+    assert sum(scored) < 0.2 * 4000 * 6000
+
+
+def test_lists_are_merged_only_when_items_fill_several_blocks(spark):
+    q = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [2.0, -1.0])], "qid string, vector array<float>")
+    it = spark.createDataFrame([(f"i{n}", [n % 3 - 1.0, n % 4 - 1.0]) for n in range(9)], "iid string, vector array<float>")
+    one, several = blocked_top_k(q, it, 4), blocked_top_k(q, it, 4, item_block_rows=2)
+    assert sorted(one.collect()) == sorted(several.collect())
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (one, several)]
+    assert ["Window" in plan for plan in plans] == [False, True]
+
+
 def test_blocked_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(7)
     users = [(f"u{i}", [float(x) for x in rng.integers(-2, 3, 3)]) for i in range(40)]
