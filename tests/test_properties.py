@@ -18,6 +18,7 @@ from forkline.operators.retrieval import blocked_top_k
 from forkline.plans import datasets as D
 from forkline.plans import monitoring as M
 from forkline.plans import profiling as P
+from forkline.plans import retrieval as R
 
 from conftest import duck
 
@@ -93,6 +94,12 @@ def test_lists_are_merged_only_when_items_fill_several_blocks(spark):
     assert ["Window" in plan for plan in plans] == [False, True]
 
 
+def test_blocks_of_wide_vectors_have_fewer_queries_and_items():
+    most = {"query_block_rows": retrieval.QUERY_BLOCK_ROWS, "item_block_rows": retrieval.ITEM_BLOCK_ROWS}
+    assert R._blocks_for_width(0) == R._blocks_for_width(10) == most
+    assert R._blocks_for_width(400) == {name: rows // 40 for name, rows in most.items()}
+
+
 def test_blocked_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(7)
     users = [(f"u{i}", [float(x) for x in rng.integers(-2, 3, 3)]) for i in range(40)]
