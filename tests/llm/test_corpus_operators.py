@@ -9,6 +9,7 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -303,6 +304,27 @@ def test_suffix_tree_scores(spark, docs, no_docs):
     assert suffix_tree_lm.score_texts(docs.select("doc_id", "text"), *nothing).filter("score < 0").count() == docs.count()
 
 
+def test_counting_many_different_words_takes_little_memory():
+    rng, counts, passed = np.random.default_rng(1), suffix_tree_lm._Counts(), []
+    blocks = [rng.integers(0, 1 << 62, 1 << 18).astype(np.uint64) for _ in range(12)]
+    tracemalloc.start()
+    for block in [*blocks, blocks[0]]:
+        passed.append(sum(map(int, (counts.add(block) or ([], []))[1])))
+    passed.append(int(counts.merged()[1].sum()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(passed) == 13 << 18
+    assert peak < 80e6
+
+
+def test_remembered_probabilities_are_those_of_the_tree(spark, docs):
+    tree = suffix_tree_lm.fit_words(docs)[0].tree
+    text = b" ".join(suffix_tree_lm.written_out(r.text) for r in docs.collect())
+    windows = suffix_tree_lm.Stream.of([text]).windows()
+    for some in (windows[::2], windows, windows[::-1]):
+        assert (tree.log_probability(some) == np.log(tree.probability(some))).all()
+
+
 class PlainContexts:
     """The words after each context of rare words, kept and smoothed one by one."""
 
